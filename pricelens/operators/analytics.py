@@ -266,7 +266,7 @@ def daily_variation_kpi(evolution: DataFrame) -> DataFrame:
     prev = evolution.select("fecha_dia", "plataforma", "precio_medio", F.lag("precio_medio").over(w).alias("media_anterior"))
     return prev.filter(F.col("media_anterior").isNotNull()).select(
         "fecha_dia", "plataforma", "precio_medio", "media_anterior",
-        ((F.col("precio_medio") - F.col("media_anterior")) / F.col("media_anterior") * 100).alias("variacion_pct"),
+        (F.try_divide(F.col("precio_medio") - F.col("media_anterior"), F.col("media_anterior")) * 100).alias("variacion_pct"),
     )
 
 

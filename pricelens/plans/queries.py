@@ -24,6 +24,10 @@ from pricelens.operators.clean import clean_listings, dedup_raw, sql_is_laptop,
 from pricelens.operators.clean import etl_audit as _etl_audit
 from pricelens.operators.enrich import enrich_join as _enrich_join
 from pricelens.operators.enrich import enrich_listings as _enrich_listings
+from pricelens.functions import similarity as SIM
+from pricelens.operators import matching as M
+from pricelens.operators import resolution as R
+from pricelens.operators import resolved_analytics as RA
 from pricelens.sources import external as X
 from pricelens.sources import files as FI
 from pricelens.sources.tables import FILE_INVENTORY, MARKET_REF, SHOP_SELECTOR, read_listing_raw, read_table
@@ -314,6 +318,82 @@ def enrich_join(spark, data_dir):
     return _enrich_join(clean_rows(spark, data_dir), enriched)
 
 
+# -------------------------------------------------------------- resolution
+
+# Query title used by the ready-made similarity searches.
+SEARCH_TITLE = 'Lenovo IdeaPad Slim 3 15IRH10 15.3" i5-13420H/16GB/512GB SSD Windows 11'
+
+
+def normalize_name(spark, data_dir):
+    names = clean_rows(spark, data_dir).select("nombre").distinct()
+    return names.select("nombre", SIM.normalize_name("nombre").alias("nombre_norm"))
+
+
+def _search(spark, data_dir, make_udf, query: str):
+    q = SIM.normalize_title(query)
+    normed = normalize_name(spark, data_dir)
+    return normed.select("nombre", "nombre_norm", make_udf(q)("nombre_norm").alias("score"))
+
+
+def token_sort_ratio(spark, data_dir, query: str = SEARCH_TITLE):
+    return _search(spark, data_dir, SIM.token_sort_score_udf, query)
+
+
+def token_set_ratio(spark, data_dir, query: str = SEARCH_TITLE):
+    return _search(spark, data_dir, SIM.token_set_score_udf, query)
+
+
+def guard_pair_counts(spark, data_dir):
+    return M.guard_pair_counts(M.entry_specs(M.entries_of(clean_rows(spark, data_dir))))
+
+
+def _resolved(spark, data_dir):
+    clean = clean_rows(spark, data_dir)
+    return clean, R.resolve(clean)
+
+
+def match_edges(spark, data_dir):
+    _, res = _resolved(spark, data_dir)
+    return res.edges()
+
+
+def connected_components(spark, data_dir):
+    _, res = _resolved(spark, data_dir)
+    return R.component_table(res)
+
+
+def match_products(spark, data_dir):
+    """Clean rows with their resolved product id."""
+    clean, res = _resolved(spark, data_dir)
+    return R.product_ids(clean, res)
+
+
+def product_ids(spark, data_dir):
+    return match_products(spark, data_dir).select("row_id", "nombre", "plataforma", "producto_id")
+
+
+def cluster_conflicts(spark, data_dir):
+    clean, res = _resolved(spark, data_dir)
+    return RA.cluster_conflicts(R.product_ids(clean, res), res.entry_units)
+
+
+def product_price_series(spark, data_dir):
+    return RA.product_price_series(match_products(spark, data_dir))
+
+
+def kpis(spark, data_dir):
+    rows = match_products(spark, data_dir).withColumn("marca", S.enrich_brand("nombre"))
+    return RA.kpis(rows)
+
+
+def most_variable_products(spark, data_dir):
+    return RA.most_variable_products(match_products(spark, data_dir))
+
+
+def cross_platform_compare(spark, data_dir):
+    return RA.cross_platform_compare(match_products(spark, data_dir))
+
+
 # ------------------------------------------------------------------ SQL form
 # Per-row rules and small jobs stated in DuckDB SQL over views named after the tables.
 
