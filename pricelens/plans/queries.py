@@ -28,9 +28,13 @@ from pricelens.functions import similarity as SIM
 from pricelens.operators import matching as M
 from pricelens.operators import resolution as R
 from pricelens.operators import resolved_analytics as RA
+from pricelens.plans import jobs as J
+from pricelens.plans import reports as RP
+from pricelens.session import work_dir
 from pricelens.sources import external as X
 from pricelens.sources import files as FI
-from pricelens.sources.tables import FILE_INVENTORY, MARKET_REF, SHOP_SELECTOR, read_listing_raw, read_table
+from pricelens.sources import pages as PG
+from pricelens.sources.tables import FILE_INVENTORY, LISTING_PAGE, MARKET_REF, SHOP_SELECTOR, read_listing_raw, read_table
 
 # Example selections used by the ready-made facet filter job.
 FACET_PLATFORMS = ("Amazon", "PcComponentes")
@@ -241,12 +245,8 @@ def etl_audit(spark, data_dir):
     return _etl_audit(raw_rows(spark, data_dir))
 
 
-def enrich_listings(spark, data_dir):
-    return _enrich_listings(clean_rows(spark, data_dir))
-
-
 def spec_coverage(spark, data_dir):
-    return A.spec_coverage(enrich_listings(spark, data_dir))
+    return A.spec_coverage(_enrich_listings(clean_rows(spark, data_dir)))
 
 
 def promo_intensity(spark, data_dir):
@@ -295,27 +295,24 @@ def snapshot_files(spark, data_dir):
     return FI.snapshot_files(read_table(spark, data_dir, FILE_INVENTORY))
 
 
-def ingest_external(spark, data_dir, platform: str = "Amazon"):
-    return X.ingest_external(read_table(spark, data_dir, MARKET_REF), platform)
-
-
-def enrich_join(spark, data_dir):
-    """Listings with the specs of the newest enriched output attached by title.
+def _newest_enriched(spark, data_dir):
+    """Enriched rows of the newest enriched output named in the file inventory.
 
-    The newest enriched output is chosen from the file inventory; its specs
-    are those of the scrape with the same stamp (or the newest real scrape
-    when that stamp has no lines), enriched by title.
+    Its specs are those of the scrape with the same stamp, or of the newest
+    real scrape when that stamp has no lines.
     """
     raw = raw_rows(spark, data_dir)
     chosen = FI.pick_latest_file(read_table(spark, data_dir, FILE_INVENTORY)).select(FI.stamp_of(F.col("file_name")).alias("_stamp"))
     stamped = raw.withColumn("_stamp", FI.stamp_of(F.col("file_name")))
     # ``chosen`` has at most one row: a bounded broadcast.
     same = stamped.join(F.broadcast(chosen), "_stamp", "left_semi").drop("_stamp")
-    fallback = FI.latest_real_snapshot(raw)
-    has_same = same.limit(1).count() > 0
-    source = same if has_same else fallback
-    enriched = _enrich_listings(clean_listings(source))
-    return _enrich_join(clean_rows(spark, data_dir), enriched)
+    source = same if same.limit(1).count() > 0 else FI.latest_real_snapshot(raw)
+    return _enrich_listings(clean_listings(source))
+
+
+def enrich_join(spark, data_dir):
+    """Listings with the specs of the newest enriched output attached by title (left join)."""
+    return _enrich_join(clean_rows(spark, data_dir), _newest_enriched(spark, data_dir))
 
 
 # -------------------------------------------------------------- resolution
@@ -394,6 +391,67 @@ def cross_platform_compare(spark, data_dir):
     return RA.cross_platform_compare(match_products(spark, data_dir))
 
 
+# ------------------------------------------------------------------- pages
+
+def page_block_flags(spark, data_dir):
+    return PG.page_block_flags(read_table(spark, data_dir, LISTING_PAGE))
+
+
+def page_cards(spark, data_dir):
+    return PG.page_cards(read_table(spark, data_dir, LISTING_PAGE), read_table(spark, data_dir, SHOP_SELECTOR))
+
+
+def page_card_counts(spark, data_dir):
+    return PG.page_card_counts(read_table(spark, data_dir, LISTING_PAGE), read_table(spark, data_dir, SHOP_SELECTOR))
+
+
+def page_cards_generic(spark, data_dir):
+    return PG.page_cards_generic(read_table(spark, data_dir, LISTING_PAGE))
+
+
+# ------------------------------------------------------- jobs that write
+
+def clean_snapshots(spark, data_dir):
+    """Clean all raw lines, write the processed table by snapshot date, return it as written."""
+    out, _ = J.run_clean(spark, raw_rows(spark, data_dir), work_dir(spark, "processed"))
+    return out
+
+
+def enrich_listings(spark, data_dir):
+    """Enrich the clean rows, write the enriched table (and the benchmark beside it), return it."""
+    paths = J.run_enrichment(spark, clean_rows(spark, data_dir), read_table(spark, data_dir, MARKET_REF), work_dir(spark, "enrich"))
+    return spark.read.parquet(paths["enriched"]).drop("snapshot_date")
+
+
+def daily_run(spark, data_dir):
+    """Stored pages -> cards -> raw lines -> processed -> enriched, each stage written."""
+    return J.run_daily(
+        spark, read_table(spark, data_dir, LISTING_PAGE), read_table(spark, data_dir, SHOP_SELECTOR),
+        read_table(spark, data_dir, MARKET_REF), work_dir(spark, "daily"),
+    )
+
+
+def gap_fill(spark, data_dir):
+    return J.run_gap_fill(spark, clean_rows(spark, data_dir), work_dir(spark, "simulated"))
+
+
+def ingest_external(spark, data_dir, platform: str = "Amazon"):
+    """Map the market list onto raw lines and write them as one stamped external file."""
+    market = read_table(spark, data_dir, MARKET_REF)
+    J.run_ingest_external(spark, market, platform, work_dir(spark, "external"))
+    return X.ingest_external(market, platform)
+
+
+def dashboard_load(spark, data_dir):
+    """Dashboard base table: matched rows, noise filter after matching, newest specs by title."""
+    matched = match_products(spark, data_dir)
+    return RP.dashboard_base(matched, _newest_enriched(spark, data_dir))
+
+
+def temporal_report(spark, data_dir):
+    return RP.temporal_report(clean_rows(spark, data_dir))
+
+
 # ------------------------------------------------------------------ SQL form
 # Per-row rules and small jobs stated in DuckDB SQL over views named after the tables.
 
