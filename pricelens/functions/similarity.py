@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
+from pricelens.session import ship_package
+
 # Whole words removed from titles before matching (shop boilerplate, colours, connectivity).
 STOPWORDS = (
     "portatil", "laptop", "notebook", "ordenador",
@@ -120,6 +122,8 @@ def lcs_length_if_udf(a: pd.Series, b: pd.Series, need: pd.Series) -> pd.Series:
 
 
 def token_sort_score_udf(query_norm: str):
+    ship_package()
+
     @pandas_udf(DoubleType())
     def score(names: pd.Series) -> pd.Series:
         return names.map(lambda s: token_sort_ratio(s, query_norm))
@@ -128,6 +132,8 @@ def token_sort_score_udf(query_norm: str):
 
 
 def token_set_score_udf(query_norm: str):
+    ship_package()
+
     @pandas_udf(DoubleType())
     def score(names: pd.Series) -> pd.Series:
         return names.map(lambda s: token_set_ratio(s, query_norm))
@@ -137,6 +143,7 @@ def token_set_score_udf(query_norm: str):
 
 def normalize_name(c: Column | str) -> Column:
     """Normalised title column (Arrow UDF; apply to distinct titles)."""
+    ship_package()
     return normalize_title_udf(F.col(c) if isinstance(c, str) else c)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.similarity import lcs_length_if_udf, normalize_name, sorted_tokens, token_set
 from pricelens.functions.specs import match_brand, match_ram, match_storage
+from pricelens.session import ship_package
 
 SORT_THRESHOLD = 88.0
 SET_THRESHOLD = 82.0
@@ -148,6 +149,7 @@ def score_unit_pairs(pairs: DataFrame, sort_threshold: float = SORT_THRESHOLD, s
     for pairs with a cross-platform combination; a score is null when it is
     certainly below its threshold (the pair cannot be an edge of that kind).
     """
+    ship_package(pairs.sparkSession)
     ov = F.arrays_overlap("plats_a", "plats_b")
     single_same = (F.size("plats_a") == 1) & (F.size("plats_b") == 1) & (F.col("plats_a")[0] == F.col("plats_b")[0])
     cross = ~single_same

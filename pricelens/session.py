@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -61,3 +62,26 @@ def ensure_local_parent(path: str) -> None:
         return
     local = path[len("file:"):] if path.startswith("file:") else path
     os.makedirs(os.path.dirname(local.rstrip("/")) or ".", exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Operators that run Python inside tasks (Arrow UDFs, ``mapInPandas``)
+    call this; it zips the package on the driver and registers it with
+    ``addPyFile``, as ``--py-files`` would.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="pricelens-pkg-")
+    archive = shutil.make_archive(os.path.join(target, "pricelens"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="pricelens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import absolutize_url
+from pricelens.session import ship_package
 
 # Words that mark an anti-bot or error page (case ignored).
 BLOCK_WORDS = ("akamai", "sorry", "reference id", "captcha", "forbidden", "access denied")
@@ -302,6 +303,7 @@ def page_cards(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     Cards without a name, or without a price where the shop requires one,
     are dropped; links are made absolute against the shop's base address.
     """
+    ship_package(pages.sparkSession)
     # One selector row per shop: a bounded broadcast.
     joined = _usable(pages).join(F.broadcast(selectors), "shop")
     raw = joined.mapInPandas(_cards_batches, _CARD_SCHEMA)
@@ -323,6 +325,7 @@ def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def page_card_counts(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """Per page of a configured shop: cards the card selector finds, and how many the limit keeps."""
+    ship_package(pages.sparkSession)
     joined = pages.join(F.broadcast(selectors.select("shop", "card_sel", "max_cards")), "shop")
     return joined.select("page_id", "shop", "html", "card_sel", "max_cards").mapInPandas(
         _count_batches, "page_id long, shop string, cards_found int, cards_kept int"
@@ -365,6 +368,7 @@ def _generic_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def page_cards_generic(pages: DataFrame) -> DataFrame:
     """Generic cards of usable pages: text cut to 160 characters and the first price-like node."""
+    ship_package(pages.sparkSession)
     return _usable(pages).select("page_id", "shop", "html").mapInPandas(
         _generic_batches, "page_id long, pos int, nombre string, precio_actual string, plataforma string"
     )
