@@ -81,11 +81,15 @@ def clean_listings(
     noise_terms: Sequence[str] = NOISE_TERMS,
     price_mode: str = "eu",
     observation: Observation | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Clean listing rows: typed, valid, laptops only, last line per (title, platform, time).
 
     With an ``Observation`` the counts of rows read, valid, laptops and kept
     are gathered during whatever action consumes the result (no extra pass).
+    ``columns`` limits the output (row_id and the key are always kept): the
+    keep-last aggregate carries whole rows through its shuffle, and Catalyst
+    cannot prune fields inside it, so callers name what they read.
     """
     parsed = parse_listings(raw, price_mode)
     if observation is not None:
@@ -99,9 +103,10 @@ def clean_listings(
             F.count_if(F.col("_laptop")).alias("rows_laptop"),
         ).drop("_valid", "_laptop")
     laptops = valid_rows(parsed).filter(is_laptop("nombre", noise_terms))
-    kept = keep_last(laptops.select(*CLEAN_COLUMNS), KEY)
-    require_columns(kept, CLEAN_COLUMNS, "clean listings")
-    return kept.select(*CLEAN_COLUMNS)
+    wanted = CLEAN_COLUMNS if columns is None else [c for c in CLEAN_COLUMNS if c in set(columns) | {"row_id", *KEY}]
+    kept = keep_last(laptops.select(*wanted), KEY)
+    require_columns(kept, wanted, "clean listings")
+    return kept.select(*wanted)
 
 
 def dedup_raw(raw: DataFrame) -> DataFrame:

@@ -48,9 +48,13 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_listing_raw(spark, data_dir)
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, typed, de-duplicated laptop listings."""
-    return clean_listings(raw_rows(spark, data_dir))
+def clean_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean, typed, de-duplicated laptop listings (only ``columns`` plus row_id and key, when given)."""
+    return clean_listings(raw_rows(spark, data_dir), columns=columns or None)
+
+
+# Columns the price analytics read from the clean rows.
+_PRICE_COLS = ("plataforma", "precio_actual_num", "descuento_pct", "fecha_extraccion")
 
 
 def clean_with_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,15 +177,15 @@ def match_specs(spark, data_dir):
 # --------------------------------------------------------------- analytics
 
 def daily_evolution(spark, data_dir):
-    return A.daily_evolution(clean_rows(spark, data_dir))
+    return A.daily_evolution(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def price_series(spark, data_dir):
-    return A.price_series(clean_rows(spark, data_dir))
+    return A.price_series(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def price_variation(spark, data_dir):
-    return A.price_variation(clean_rows(spark, data_dir))
+    return A.price_variation(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def top_variation(spark, data_dir):
@@ -193,20 +197,20 @@ def has_variation(spark, data_dir):
 
 
 def platform_summary(spark, data_dir):
-    return A.platform_summary(clean_rows(spark, data_dir))
+    return A.platform_summary(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def executive_summary(spark, data_dir):
-    c = clean_rows(spark, data_dir)
+    c = clean_rows(spark, data_dir, *_PRICE_COLS)
     return A.executive_summary(c, A.platform_summary(c), A.price_variation(c))
 
 
 def top_discounts_latest(spark, data_dir):
-    return A.top_discounts_latest(clean_rows(spark, data_dir))
+    return A.top_discounts_latest(clean_rows(spark, data_dir, *_PRICE_COLS, "enlace"))
 
 
 def box_summary(spark, data_dir):
-    return A.box_summary(clean_rows(spark, data_dir))
+    return A.box_summary(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def facet_filter(spark, data_dir):
@@ -250,7 +254,7 @@ def spec_coverage(spark, data_dir):
 
 
 def promo_intensity(spark, data_dir):
-    return A.promo_intensity(clean_rows(spark, data_dir))
+    return A.promo_intensity(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def daily_variation_kpi(spark, data_dir):
@@ -258,23 +262,23 @@ def daily_variation_kpi(spark, data_dir):
 
 
 def platform_price_dispersion(spark, data_dir):
-    return ST.platform_price_dispersion(clean_rows(spark, data_dir))
+    return ST.platform_price_dispersion(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def platform_price_ttest(spark, data_dir):
-    return ST.platform_price_ttest(clean_rows(spark, data_dir))
+    return ST.platform_price_ttest(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def platform_price_rank_test(spark, data_dir):
-    return ST.platform_price_rank_test(clean_rows(spark, data_dir))
+    return ST.platform_price_rank_test(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def price_change_events(spark, data_dir):
-    return ST.price_change_events(clean_rows(spark, data_dir))
+    return ST.price_change_events(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 def price_change_frequency(spark, data_dir):
-    return ST.price_change_frequency(clean_rows(spark, data_dir))
+    return ST.price_change_frequency(clean_rows(spark, data_dir, *_PRICE_COLS))
 
 
 # ------------------------------------------------------------------- files
@@ -344,51 +348,51 @@ def guard_pair_counts(spark, data_dir):
     return M.guard_pair_counts(M.entry_specs(M.entries_of(clean_rows(spark, data_dir))))
 
 
-def _resolved(spark, data_dir):
-    clean = clean_rows(spark, data_dir)
+def _resolved(spark, data_dir, *columns):
+    clean = clean_rows(spark, data_dir, *columns)
     return clean, R.resolve(clean)
 
 
 def match_edges(spark, data_dir):
-    _, res = _resolved(spark, data_dir)
+    _, res = _resolved(spark, data_dir, "nombre")
     return res.edges()
 
 
 def connected_components(spark, data_dir):
-    _, res = _resolved(spark, data_dir)
+    _, res = _resolved(spark, data_dir, "nombre")
     return R.component_table(res)
 
 
-def match_products(spark, data_dir):
+def match_products(spark, data_dir, *columns):
     """Clean rows with their resolved product id."""
-    clean, res = _resolved(spark, data_dir)
+    clean, res = _resolved(spark, data_dir, *columns)
     return R.product_ids(clean, res)
 
 
 def product_ids(spark, data_dir):
-    return match_products(spark, data_dir).select("row_id", "nombre", "plataforma", "producto_id")
+    return match_products(spark, data_dir, "nombre").select("row_id", "nombre", "plataforma", "producto_id")
 
 
 def cluster_conflicts(spark, data_dir):
-    clean, res = _resolved(spark, data_dir)
+    clean, res = _resolved(spark, data_dir, "nombre")
     return RA.cluster_conflicts(R.product_ids(clean, res), res.entry_units)
 
 
 def product_price_series(spark, data_dir):
-    return RA.product_price_series(match_products(spark, data_dir))
+    return RA.product_price_series(match_products(spark, data_dir, *_PRICE_COLS))
 
 
 def kpis(spark, data_dir):
-    rows = match_products(spark, data_dir).withColumn("marca", S.enrich_brand("nombre"))
+    rows = match_products(spark, data_dir, *_PRICE_COLS).withColumn("marca", S.enrich_brand("nombre"))
     return RA.kpis(rows)
 
 
 def most_variable_products(spark, data_dir):
-    return RA.most_variable_products(match_products(spark, data_dir))
+    return RA.most_variable_products(match_products(spark, data_dir, *_PRICE_COLS))
 
 
 def cross_platform_compare(spark, data_dir):
-    return RA.cross_platform_compare(match_products(spark, data_dir))
+    return RA.cross_platform_compare(match_products(spark, data_dir, *_PRICE_COLS))
 
 
 # ------------------------------------------------------------------- pages
@@ -514,3 +518,39 @@ SELECT row_id, nombre,
        WHEN contains(upper(nombre), 'FREEDOS') OR contains(upper(nombre), 'SIN SISTEMA') THEN 'FreeDOS' END AS sistema_operativo
 FROM ({_CLEAN_SQL})"""
 
+
+_BRAND_CASES = "\n".join(
+    f"       WHEN regexp_matches(nombre, '(^|[^a-zA-Z]){b}([^a-zA-Z]|$)', 'i') THEN '{b}'" for b in S.ENRICH_BRANDS
+)
+ENRICH_BRAND_SQL = f"""
+SELECT row_id, nombre, CASE
+{_BRAND_CASES}
+       END AS marca
+FROM ({_CLEAN_SQL})"""
+
+_INCH_SQL = '(?:"|″|pulgadas|Pulgadas)'
+ENRICH_SCREEN_SQL = f"""
+SELECT row_id, nombre, coalesce(
+    TRY_CAST(replace(nullif(regexp_extract(nombre, '([0-9]{{2}}[.,][0-9])\\s*{_INCH_SQL}', 1), ''), ',', '.') AS DOUBLE),
+    TRY_CAST(nullif(regexp_extract(nombre, '([0-9]{{2}})\\s*{_INCH_SQL}', 1), '') AS DOUBLE)) AS tamanio_pantalla
+FROM ({_CLEAN_SQL})"""
+
+_FIRST_GB = "TRY_CAST(nullif(regexp_extract(nombre, '(?i)([0-9]+)\\s*GB', 1), '') AS INTEGER)"
+ENRICH_STORAGE_SQL = f"""
+SELECT row_id, nombre, coalesce(
+    TRY_CAST(nullif(regexp_extract(nombre, '(?i)([0-9]+)\\s*TB', 1), '') AS INTEGER) * 1024,
+    TRY_CAST(nullif(regexp_extract(nombre, '(?i)([0-9]+)\\s*GB\\s*(?:SSD|HDD|eMMC|UFS|NVMe|almacenamiento)', 1), '') AS INTEGER),
+    CASE WHEN {_FIRST_GB} IN {tuple(S.STORAGE_SIZES)} THEN {_FIRST_GB} END) AS almacenamiento_gb
+FROM ({_CLEAN_SQL})"""
+
+BRAND_FALLBACK_SQL = f"""
+SELECT row_id, nombre,
+  coalesce(upper(nullif(regexp_extract(nombre, '(?i)\\b({"|".join(S.MATCH_BRANDS)})\\b', 1), '')), 'OTRA') AS marca
+FROM ({_CLEAN_SQL})"""
+
+BENCHMARK_LOAD_SQL = """
+SELECT brand, name, price, spec_rating, processor, CPU, Ram, Ram_type, ROM, ROM_type, GPU, display_size, OS, warranty,
+       TRY_CAST(nullif(regexp_extract(Ram, '([0-9]+)', 1), '') AS INTEGER) AS ram_gb,
+       TRY_CAST(nullif(regexp_extract(ROM, '([0-9]+)', 1), '') AS INTEGER) AS almacenamiento_gb,
+       price * 0.012 AS precio_eur
+FROM market_ref"""
