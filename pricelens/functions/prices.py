@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import _col, strip_ws
+from pricelens.functions.text import _col
 
 # A decimal number after dots were dropped and commas became points:
 # digits with at most one point, a leading or trailing point allowed.
@@ -21,9 +21,12 @@ def parse_price_eu(c: Column | str, mode: str = "eu") -> Column:
     whose only dot is followed by one or two digits keeps that dot as the
     decimal point. Blank, 'nan' and unreadable text give null.
     """
-    t = strip_ws(c)
-    run = F.regexp_extract(t, r"[0-9.,]+", 0)
-    eu = F.regexp_replace(F.regexp_replace(run, r"\.", ""), ",", ".")
+    # White space never belongs to the run, so the text is not stripped
+    # first; null, blank and 'nan' text give an empty run, which the
+    # decimal check rejects. Each piece appears once in the expression,
+    # because a filter on the result inlines it without sharing parts.
+    run = F.regexp_extract(_col(c), r"[0-9.,]+", 0)
+    eu = F.translate(run, ",.", ".")
     if mode == "auto":
         dotted = (~run.contains(",")) & run.rlike(r"^[0-9]*\.[0-9]{1,2}$")
         num = F.when(dotted, run).otherwise(eu)
@@ -31,8 +34,7 @@ def parse_price_eu(c: Column | str, mode: str = "eu") -> Column:
         num = eu
     else:
         raise ValueError(f"unknown price mode {mode!r}")
-    bad = t.isNull() | (t == "") | (F.lower(t) == "nan") | (run == "") | ~num.rlike(_DECIMAL)
-    return F.when(bad, F.lit(None).cast("double")).otherwise(num.try_cast("double"))
+    return F.when(num.rlike(_DECIMAL), num.try_cast("double"))
 
 
 def discount_pct(current: Column | str, original: Column | str, strict: bool = False) -> Column:

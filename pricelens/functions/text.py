@@ -80,12 +80,13 @@ def link_ok(link: Column | str) -> Column:
 
 
 def is_laptop(name: Column | str, terms: Sequence[str] = NOISE_TERMS) -> Column:
-    """False when the lower-cased title contains any noise term; null titles count as laptops."""
-    low = F.lower(_col(name))
-    hit = F.lit(False)
-    for term in terms:
-        hit = hit | low.contains(term)
-    return F.when(_col(name).isNull(), F.lit(True)).otherwise(~hit)
+    """False when the lower-cased title contains any noise term; null titles count as laptops.
+
+    One lower-casing and one scan of an alternation of quoted terms: the
+    cleaning filter inlines this expression, so it must not repeat pieces.
+    """
+    pattern = "|".join(r"\Q" + t + r"\E" for t in terms)
+    return F.when(_col(name).isNull(), F.lit(True)).otherwise(~F.lower(_col(name)).rlike(pattern))
 
 
 def signature(name: Column | str, length: int = 90) -> Column:

@@ -60,20 +60,24 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
     return parsed.dropna(subset=["nombre", "precio_actual_num", "fecha_extraccion"])
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order_col: str = "row_id") -> DataFrame:
+def keep_last(df: DataFrame, keys: Sequence[str], order_col: str = "row_id", where: str | None = None) -> DataFrame:
     """Keep, per key, the row with the largest ``order_col``; null keys compare equal.
 
     Written as ``groupBy(keys).agg(max_by(struct(row), order_col))``: the
     partial aggregate keeps one row per key and map task, so a key holding a
     third of the table never reaches one reducer as a third of the table.
+    With ``where`` (a boolean column) only rows where it is true compete and
+    keys without such a row are dropped; the test runs inside the aggregate,
+    once per row, instead of as a filter that Catalyst would push below an
+    exchange (and evaluate there without sharing sub-expressions).
     """
-    cols = df.columns
+    cols = [c for c in df.columns if c != where]
     packed = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(packed, F.col(order_col)).alias("_kept"))
-        .select(*[F.col("_kept").getField(c).alias(c) for c in cols])
-    )
+    order = F.col(order_col) if where is None else F.when(F.col(where), F.col(order_col))
+    kept = df.groupBy(*keys).agg(F.max_by(packed, order).alias("_kept"))
+    if where is not None:
+        kept = kept.filter(F.col("_kept").isNotNull())
+    return kept.select(*[F.col("_kept").getField(c).alias(c) for c in cols])
 
 
 def clean_listings(
@@ -102,9 +106,12 @@ def clean_listings(
             F.count_if(F.col("_valid")).alias("rows_valid"),
             F.count_if(F.col("_laptop")).alias("rows_laptop"),
         ).drop("_valid", "_laptop")
-    laptops = valid_rows(parsed).filter(is_laptop("nombre", noise_terms))
+    ok = (
+        F.col("nombre").isNotNull() & F.col("precio_actual_num").isNotNull() & F.col("fecha_extraccion").isNotNull()
+        & is_laptop("nombre", noise_terms)
+    )
     wanted = CLEAN_COLUMNS if columns is None else [c for c in CLEAN_COLUMNS if c in set(columns) | {"row_id", *KEY}]
-    kept = keep_last(laptops.select(*wanted), KEY)
+    kept = keep_last(parsed.select(*wanted, ok.alias("_ok")), KEY, where="_ok")
     require_columns(kept, wanted, "clean listings")
     return kept.select(*wanted)
 

@@ -31,7 +31,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_listing_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listing lines with ingest ids; absent raw columns are added as null text."""
-    return conform_raw(read_table(spark, data_dir, LISTING_RAW))
+    return conform_raw(spread_scan(read_table(spark, data_dir, LISTING_RAW), "row_id"))
+
+
+def spread_scan(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread, on a unique ``key``, a scan with fewer splits than the cluster has cores.
+
+    Parquet splits by row group, so one large file written as a single row
+    group is read, and parsed, by one task. A table stored as many files or
+    row groups already has enough splits and is returned as it is, without a
+    shuffle. Counting splits plans the scan; it runs no job. Hashing a unique
+    column spreads rows evenly and, unlike round-robin, needs no sort to stay
+    deterministic when a task is retried.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
