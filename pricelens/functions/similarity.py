@@ -102,6 +102,50 @@ def token_set_ratio(a: str, b: str) -> float:
     return best
 
 
+def pair_scores(ts_a: str, ts_b: str, plats_a, plats_b, sort_threshold: float, set_threshold: float,
+                eps: float = 1e-9) -> tuple[float | None, float | None]:
+    """Scores of one title pair that reach their threshold, else None.
+
+    ``ts_a``/``ts_b`` are sorted-token titles. token_sort applies when the
+    platform lists share a platform; token_set when some pair of platforms
+    differs. Length and prefix bounds settle most pairs; the LCS runs only
+    where a score is still open. token_set uses I (shared tokens), D1, D2:
+    ratio(I, I+D) is exact from lengths (I is a prefix), and
+    ratio(I+D1, I+D2) = 200 (|I| + 1 + LCS(D1, D2)) / total.
+    """
+    sort_score = set_score = None
+    shared = set(plats_a) & set(plats_b)
+    if shared:
+        la, lb = len(ts_a), len(ts_b)
+        tot = la + lb
+        if tot == 0 or ts_a == ts_b:
+            sort_score = 100.0
+        elif 200.0 * min(la, lb) / tot >= sort_threshold - eps:
+            s = 200.0 * lcs_length(ts_a, ts_b) / tot
+            sort_score = s if s >= sort_threshold - eps else None
+    cross = not (len(plats_a) == 1 and len(plats_b) == 1 and plats_a[0] == plats_b[0])
+    if cross:
+        ta, tb = set(ts_a.split()), set(ts_b.split())
+        if ta and tb:
+            inter = " ".join(sorted(ta & tb))
+            d1 = " ".join(sorted(ta - tb))
+            d2 = " ".join(sorted(tb - ta))
+            if inter and (not d1 or not d2):
+                best = 100.0
+            else:
+                li, l1, l2 = len(inter), len(d1), len(d2)
+                cp = li + 1 if inter else 0
+                ls1, ls2 = cp + l1, cp + l2
+                prefix = max(200.0 * li / (li + ls1), 200.0 * li / (li + ls2)) if inter else 0.0
+                total = ls1 + ls2
+                r1_ub = 100.0 if total == 0 else 200.0 * (cp + min(l1, l2)) / total
+                best = prefix
+                if r1_ub > prefix and r1_ub >= set_threshold - eps:
+                    best = max(prefix, 200.0 * (cp + lcs_length(d1, d2)) / total)
+            set_score = best if best >= set_threshold - eps else None
+    return sort_score, set_score
+
+
 # ------------------------------------------------------------- Arrow UDFs
 
 @pandas_udf(StringType())
@@ -114,11 +158,22 @@ def lcs_length_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
 
 
-@pandas_udf(IntegerType())
-def lcs_length_if_udf(a: pd.Series, b: pd.Series, need: pd.Series) -> pd.Series:
-    """LCS length where ``need`` is true, null elsewhere."""
-    out = [lcs_length(x or "", y or "") if n else None for x, y, n in zip(a, b, need)]
-    return pd.Series(out, dtype="Int32")
+def score_pair_batches(sort_threshold: float, set_threshold: float):
+    """``mapInPandas`` function: candidate pairs in, pairs with a passing score out."""
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for ua, ub, pa, pb, sa, sb in zip(pdf["unit_a"], pdf["unit_b"], pdf["plats_a"], pdf["plats_b"],
+                                              pdf["ts_a"], pdf["ts_b"]):
+                so, se = pair_scores(sa, sb, list(pa), list(pb), sort_threshold, set_threshold)
+                if so is not None or se is not None:
+                    rows.append((ua, ub, so, se))
+            yield pd.DataFrame(rows, columns=["unit_a", "unit_b", "sort_score", "set_score"]).astype(
+                {"unit_a": "int64", "unit_b": "int64", "sort_score": "float64", "set_score": "float64"}
+            )
+
+    return run
 
 
 def token_sort_score_udf(query_norm: str):

@@ -16,9 +16,11 @@ Plan, built for large catalogues:
    the small signature table is paired with the guard rule, and each
    signature pair is expanded on a 2-D salted grid so a signature holding a
    large share of all units is split into bounded cells.
-3. Native bounds decide most pairs: token-set containment (score 100), the
-   exact prefix terms of token_set, length bounds, and Spark's banded
-   Levenshtein distance (indel distance is at most twice it and at least it).
+3. A native length bound drops single-platform pairs that cannot reach the
+   token_sort threshold; the remaining pairs are scored in Arrow batches
+   (``mapInPandas``), where token-set containment (score 100), the exact
+   prefix terms of token_set and length bounds settle most pairs and the
+   bit-parallel LCS runs only where a score is still open.
    Only pairs whose exact score is still open go through the Arrow LCS UDF.
 """
 
@@ -27,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.similarity import lcs_length_if_udf, normalize_name, sorted_tokens, token_set
+from pricelens.functions.similarity import normalize_name, score_pair_batches, sorted_tokens, token_set
 from pricelens.functions.specs import match_brand, match_ram, match_storage
 from pricelens.session import ship_package
 
@@ -142,89 +144,25 @@ def candidate_unit_pairs(units: DataFrame, cell_units: int = CELL_UNITS) -> Data
     return pairs.drop("sa", "sb", "i", "j")
 
 
-def score_unit_pairs(pairs: DataFrame, sort_threshold: float = SORT_THRESHOLD, set_threshold: float = SET_THRESHOLD) -> DataFrame:
-    """Exact token_sort and token_set scores where they can decide an edge.
+SCORED_SCHEMA = "unit_a long, unit_b long, sort_score double, set_score double"
+
 
-    ``sort_score`` is filled for pairs sharing a platform and ``set_score``
-    for pairs with a cross-platform combination; a score is null when it is
-    certainly below its threshold (the pair cannot be an edge of that kind).
+def score_unit_pairs(pairs: DataFrame, sort_threshold: float = SORT_THRESHOLD, set_threshold: float = SET_THRESHOLD) -> DataFrame:
+    """Accepted unit pairs: ``sort_score`` / ``set_score`` where that kind reaches its threshold.
+
+    ``sort_score`` is considered for pairs sharing a platform and
+    ``set_score`` for pairs with a cross-platform combination (null where
+    that kind does not pass). Pairs that can only be compared on one
+    platform and whose lengths already rule token_sort out are dropped
+    natively; the rest are scored in Arrow batches, where length and prefix
+    bounds settle most pairs and the exact LCS runs only for open scores.
     """
     ship_package(pairs.sparkSession)
-    ov = F.arrays_overlap("plats_a", "plats_b")
     single_same = (F.size("plats_a") == 1) & (F.size("plats_b") == 1) & (F.col("plats_a")[0] == F.col("plats_b")[0])
-    cross = ~single_same
-
-    # token_sort on sorted-token strings
     la, lb = F.length("ts_a"), F.length("ts_b")
-    tot = la + lb
-    sort_ub = F.when(tot == 0, F.lit(100.0)).otherwise(200.0 * F.least(la, lb) / tot)
-    max_d = F.floor(tot * (1.0 - sort_threshold / 100.0) + _EPS).cast("int")
-    # Banded edit distance: -1 once it exceeds max_d, so the pair cannot reach the threshold.
-    lev = F.call_function("levenshtein", F.col("ts_a"), F.col("ts_b"), max_d)
-    sort_open = ov & (sort_ub >= sort_threshold - _EPS) & (lev >= 0)
-
-    # token_set pieces, all native
-    inter = F.array_intersect("tset_a", "tset_b")
-    d1 = F.array_except("tset_a", "tset_b")
-    d2 = F.array_except("tset_b", "tset_a")
-    p = pairs.select(
-        "*",
-        ov.alias("_ov"), cross.alias("_cross"), sort_open.alias("_sort_open"), tot.alias("_sort_tot"),
-        F.size(inter).alias("_ni"), F.size(d1).alias("_nd1"), F.size(d2).alias("_nd2"),
-        F.array_join(inter, " ").alias("_I"), F.array_join(d1, " ").alias("_D1"), F.array_join(d2, " ").alias("_D2"),
-        ((F.size("tset_a") == 0) | (F.size("tset_b") == 0)).alias("_set_empty"),
-    )
-    li, l1, l2 = F.length("_I"), F.length("_D1"), F.length("_D2")
-    has_i = F.col("_ni") > 0
-    ls1 = F.when(has_i, li + 1 + l1).otherwise(l1)
-    ls2 = F.when(has_i, li + 1 + l2).otherwise(l2)
-    r2 = F.when(has_i, 200.0 * li / (li + ls1))
-    r3 = F.when(has_i, 200.0 * li / (li + ls2))
-    prefix_best = F.coalesce(F.greatest(r2, r3), F.lit(0.0))
-    common_prefix = F.when(has_i, li + 1).otherwise(F.lit(0))
-    r1_ub = F.when(ls1 + ls2 == 0, F.lit(100.0)).otherwise(200.0 * (common_prefix + F.least(l1, l2)) / (ls1 + ls2))
-    contained = has_i & ((F.col("_nd1") == 0) | (F.col("_nd2") == 0))
-    p = p.select(
-        "*",
-        F.when(F.col("_set_empty"), F.lit(0.0)).when(contained, F.lit(100.0)).alias("_set_known"),
-        prefix_best.alias("_prefix_best"), r1_ub.alias("_r1_ub"),
-        common_prefix.alias("_cp"), (ls1 + ls2).alias("_set_tot"),
-    )
-    set_decided = F.col("_set_known").isNotNull()
-    set_possible = F.greatest(F.col("_prefix_best"), F.col("_r1_ub")) >= set_threshold - _EPS
-    need_lcs12 = F.col("_cross") & ~set_decided & set_possible & (F.col("_r1_ub") > F.col("_prefix_best"))
-    p = p.withColumn("_need_set_lcs", need_lcs12).filter(
-        F.col("_sort_open") | (F.col("_cross") & (set_decided | set_possible))
-    )
-    # Exact LCS only where a score is still open; Python UDFs run on every
-    # row they see, so only the open rows are sent to them.
-    need_sort_lcs = F.col("_sort_open") & (F.col("ts_a") != F.col("ts_b"))
-    p = p.withColumn("_need_sort_lcs", need_sort_lcs)
-    open_rows = p.filter(F.col("_need_sort_lcs") | F.col("_need_set_lcs"))
-    closed = p.filter(~(F.col("_need_sort_lcs") | F.col("_need_set_lcs")))
-    open_rows = open_rows.withColumn("_lcs_sort", lcs_length_if_udf("ts_a", "ts_b", "_need_sort_lcs")).withColumn(
-        "_lcs_d", lcs_length_if_udf("_D1", "_D2", "_need_set_lcs")
-    )
-    none = F.lit(None).cast("int")
-    p = open_rows.unionByName(closed.withColumn("_lcs_sort", none).withColumn("_lcs_d", none))
-    sort_score = F.when(
-        F.col("_sort_open"),
-        F.when(F.col("ts_a") == F.col("ts_b"), F.lit(100.0)).otherwise(200.0 * F.col("_lcs_sort") / F.col("_sort_tot")),
-    )
-    r1 = F.when(F.col("_set_tot") == 0, F.lit(100.0)).otherwise(200.0 * (F.col("_cp") + F.col("_lcs_d")) / F.col("_set_tot"))
-    set_score = F.when(
-        F.col("_cross"),
-        F.coalesce(F.col("_set_known"), F.when(F.col("_need_set_lcs"), F.greatest(r1, F.col("_prefix_best"))).otherwise(F.col("_prefix_best"))),
-    )
-    out = p.select(
-        "unit_a", "unit_b", "plats_a", "plats_b",
-        sort_score.alias("sort_score"), set_score.alias("set_score"),
-    )
-    return out.select(
-        "unit_a", "unit_b", "plats_a", "plats_b",
-        F.when(F.col("sort_score") >= sort_threshold - _EPS, F.col("sort_score")).alias("sort_score"),
-        F.when(F.col("set_score") >= set_threshold - _EPS, F.col("set_score")).alias("set_score"),
-    ).filter(F.col("sort_score").isNotNull() | F.col("set_score").isNotNull())
+    sort_reachable = (la + lb == 0) | (200.0 * F.least(la, lb) >= (sort_threshold - _EPS) * (la + lb))
+    kept = pairs.filter(~single_same | sort_reachable).select("unit_a", "unit_b", "plats_a", "plats_b", "ts_a", "ts_b")
+    return kept.mapInPandas(score_pair_batches(sort_threshold, set_threshold), SCORED_SCHEMA)
 
 
 def unit_edges(units: DataFrame, sort_threshold: float = SORT_THRESHOLD, set_threshold: float = SET_THRESHOLD) -> DataFrame:
