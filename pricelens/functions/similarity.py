@@ -102,14 +102,19 @@ def token_set_ratio(a: str, b: str) -> float:
     return best
 
 
+def char_overlap(a: str, b: str) -> int:
+    """Size of the multiset intersection of the characters: an upper bound of the LCS length."""
+    return sum(min(a.count(ch), b.count(ch)) for ch in set(a).intersection(b))
+
+
 def pair_scores(ts_a: str, ts_b: str, plats_a, plats_b, sort_threshold: float, set_threshold: float,
                 eps: float = 1e-9) -> tuple[float | None, float | None]:
     """Scores of one title pair that reach their threshold, else None.
 
     ``ts_a``/``ts_b`` are sorted-token titles. token_sort applies when the
     platform lists share a platform; token_set when some pair of platforms
-    differs. Length and prefix bounds settle most pairs; the LCS runs only
-    where a score is still open. token_set uses I (shared tokens), D1, D2:
+    differs. Length, character-count and prefix bounds settle most pairs;
+    the LCS runs only where a score is still open. token_set uses I (shared tokens), D1, D2:
     ratio(I, I+D) is exact from lengths (I is a prefix), and
     ratio(I+D1, I+D2) = 200 (|I| + 1 + LCS(D1, D2)) / total.
     """
@@ -120,7 +125,7 @@ def pair_scores(ts_a: str, ts_b: str, plats_a, plats_b, sort_threshold: float, s
         tot = la + lb
         if tot == 0 or ts_a == ts_b:
             sort_score = 100.0
-        elif 200.0 * min(la, lb) / tot >= sort_threshold - eps:
+        elif 200.0 * min(la, lb) / tot >= sort_threshold - eps and 200.0 * char_overlap(ts_a, ts_b) / tot >= sort_threshold - eps:
             s = 200.0 * lcs_length(ts_a, ts_b) / tot
             sort_score = s if s >= sort_threshold - eps else None
     cross = not (len(plats_a) == 1 and len(plats_b) == 1 and plats_a[0] == plats_b[0])
@@ -140,6 +145,8 @@ def pair_scores(ts_a: str, ts_b: str, plats_a, plats_b, sort_threshold: float, s
                 total = ls1 + ls2
                 r1_ub = 100.0 if total == 0 else 200.0 * (cp + min(l1, l2)) / total
                 best = prefix
+                if r1_ub > prefix and r1_ub >= set_threshold - eps:
+                    r1_ub = 200.0 * (cp + char_overlap(d1, d2)) / total
                 if r1_ub > prefix and r1_ub >= set_threshold - eps:
                     best = max(prefix, 200.0 * (cp + lcs_length(d1, d2)) / total)
             set_score = best if best >= set_threshold - eps else None
