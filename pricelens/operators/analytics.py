@@ -25,7 +25,12 @@ def _ranked(df: DataFrame, order: Sequence, k: int) -> DataFrame:
 
 
 def daily_evolution(clean: DataFrame) -> DataFrame:
-    """Per day and platform: mean, median and count of current prices."""
+    """Per day and platform: mean, median and count of current prices.
+
+    The exact median keeps one count per distinct price in its buffer and
+    merges partial buffers, so a group's state grows with its distinct
+    prices (bounded by the cent grid), not with its rows.
+    """
     return (
         clean.groupBy(F.to_date("fecha_extraccion").alias("fecha_dia"), "plataforma")
         .agg(

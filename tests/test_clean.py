@@ -103,3 +103,28 @@ def test_clean_on_golden_rows(spark):
     assert (r.precio_actual_num, r.precio_original_num, r.descuento_pct) == (769.0, 899.0, 14.46)
     assert r.fecha_extraccion == dt.datetime(2026, 4, 20, 22, 47) and (r.anio, r.mes, r.dia) == (2026, 4, 20)
     assert r.enlace is None
+
+
+def test_keep_last_skips_invalid_last_line(spark):
+    # Made-up rows: the last line of a key has an unreadable price, so the
+    # earlier valid line of that key is the one kept.
+    rows = [
+        (1, "f.csv", "Portátil HP 15 8GB", "499 €", "Amazon", "2026-04-20 10:00"),
+        (2, "f.csv", "Portátil HP 15 8GB", "Agotado", "Amazon", "2026-04-20 10:00"),
+        (3, "f.csv", "Portátil HP 15 8GB", None, "Amazon", "2026-04-21 10:00"),
+        (4, "f.csv", "Tablet HP 10", "199 €", "Amazon", "2026-04-20 10:00"),
+    ]
+    df = spark.createDataFrame(rows, "row_id long, file_name string, nombre string, precio_actual string, plataforma string, fecha string")
+    out = clean_listings(df).collect()
+    assert [(r.row_id, r.precio_actual_num) for r in out] == [(1, 499.0)]
+
+
+def test_spread_scan_keeps_rows(spark, small_dir):
+    from pricelens.sources.tables import read_table, spread_scan
+
+    scan = read_table(spark, small_dir, "listing_raw")
+    spread = spread_scan(scan, "row_id", min_partitions=4)
+    assert spread.rdd.getNumPartitions() >= 4
+    assert sorted(r.row_id for r in spread.select("row_id").collect()) == sorted(r.row_id for r in scan.select("row_id").collect())
+    # A scan that already has enough splits is returned unchanged.
+    assert spread_scan(scan, "row_id", min_partitions=1) is scan
