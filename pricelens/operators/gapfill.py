@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.prices import discount_label, discount_pct, format_price_eu
 from pricelens.operators.clean import keep_last
+from pricelens.session import checkpoint_dir
 from pricelens.sources.files import RAW_PREFIX, SIMULATED_SUFFIX
 
 LOW_BAND = 85  # percent of the template price
@@ -41,7 +42,16 @@ def templates(clean: DataFrame) -> DataFrame:
 
 
 def gap_fill(clean: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
-    """Simulated rows for missing (template entry, day) cells of [start, end] (defaults: the data's date range)."""
+    """Simulated rows for missing (template entry, day) cells of [start, end] (defaults: the data's date range).
+
+    The date range, the templates and the observed days all read the clean
+    rows; the columns they use are pinned once with a reliable checkpoint so
+    the cleaning shuffle runs once instead of once per branch.
+    """
+    checkpoint_dir(clean.sparkSession)
+    clean = clean.select(
+        "row_id", "file_name", "nombre", "plataforma", "fecha_extraccion", "precio_actual_num", "precio_original_num"
+    ).checkpoint()
     day = F.to_date("fecha_extraccion")
     bounds = clean.agg(F.min(day).alias("_d0"), F.max(day).alias("_d1"))
     if start is not None:
@@ -65,16 +75,19 @@ def gap_fill(clean: DataFrame, start: dt.date | str | None = None, end: dt.date
         observed.join(tpl, ["nombre", "plataforma"]).select("nombre", "plataforma", "d", "_base", "_orig", "_obs")
     )
     # A window partition is one entry: one row per day of the range.
-    w = Window.partitionBy("nombre", "plataforma").orderBy("d")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # Both neighbours use growing frames (the next observation is the last
+    # one before the row in descending day order): a frame that shrinks to
+    # the end of the partition is re-aggregated for every row.
+    entry = Window.partitionBy("nombre", "plataforma")
+    before = entry.orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
+    after = entry.orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, -1)
     obs_day = F.when(F.col("_obs").isNotNull(), F.col("d"))
     cells = cells.select(
         "*",
         F.last("_obs", ignorenulls=True).over(before).alias("_p0"),
         F.last(obs_day, ignorenulls=True).over(before).alias("_d0"),
-        F.first("_obs", ignorenulls=True).over(after).alias("_p1"),
-        F.first(obs_day, ignorenulls=True).over(after).alias("_d1"),
+        F.last("_obs", ignorenulls=True).over(after).alias("_p1"),
+        F.last(obs_day, ignorenulls=True).over(after).alias("_d1"),
     ).filter(F.col("_obs").isNull())
     span = F.datediff("_d1", "_d0")
     frac = F.datediff("d", "_d0") / span
