@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import signature
 from pricelens.operators.clean import CLEAN_LISTINGS_SQL, _WS
+from pricelens.session import checkpoint_dir
+
+# Width (EUR) of the price buckets of the rank test's two-level prefix sums.
+PRICE_BUCKET = 10.0
 
 
 def platform_price_dispersion(clean: DataFrame) -> DataFrame:
@@ -53,17 +57,21 @@ def platform_price_ttest(clean: DataFrame) -> DataFrame:
     )
 
 
-def platform_price_rank_test(clean: DataFrame) -> DataFrame:
+def platform_price_rank_test(clean: DataFrame, bucket_width: float = PRICE_BUCKET) -> DataFrame:
     """Mann–Whitney U (mid-ranks for ties, no tie correction in z) for each platform pair.
 
     u_a counts pairs (x in a, y in b) with y < x, plus half the ties. It is
-    computed from per-platform value histograms: for each platform pair a
-    window over the pair's distinct values accumulates b's counts. A window
-    partition holds the distinct prices of two platforms, which the cent
-    grid of the price range bounds, not the row count.
+    computed from per-platform value histograms. b's count below each
+    distinct value is a prefix sum split in two levels, so no window
+    partition holds a whole platform pair: a running sum inside each
+    (pair, price bucket) plus the bucket's offset, itself a running sum over
+    the pair's bucket totals (one row per bucket).
     """
-    hist = clean.groupBy("plataforma", F.col("precio_actual_num").alias("x")).agg(F.count(F.lit(1)).alias("c"))
-    plats = clean.groupBy("plataforma").agg(F.count(F.lit(1)).alias("n"))
+    # The histogram (one row per platform and distinct price) is the only
+    # pass over the rows; it is pinned so every branch below reads it.
+    checkpoint_dir(clean.sparkSession)
+    hist = clean.groupBy("plataforma", F.col("precio_actual_num").alias("x")).agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    plats = hist.groupBy("plataforma").agg(F.sum("c").alias("n"))
     pairs = _platform_pairs(plats).select("plataforma_a", "plataforma_b", "n_a", "n_b")
     side_a = hist.join(pairs, hist["plataforma"] == pairs["plataforma_a"]).select(
         "plataforma_a", "plataforma_b", "x", F.col("c").alias("ca"), F.lit(0).cast("long").alias("cb")
@@ -71,11 +79,23 @@ def platform_price_rank_test(clean: DataFrame) -> DataFrame:
     side_b = hist.join(pairs, hist["plataforma"] == pairs["plataforma_b"]).select(
         "plataforma_a", "plataforma_b", "x", F.lit(0).cast("long").alias("ca"), F.col("c").alias("cb")
     )
-    per_value = side_a.unionByName(side_b).groupBy("plataforma_a", "plataforma_b", "x").agg(
-        F.sum("ca").alias("ca"), F.sum("cb").alias("cb")
+    pair_bucket = ["plataforma_a", "plataforma_b", "_bucket"]
+    # Hash by (pair, bucket) once: the value aggregate and the in-bucket
+    # window both reuse this partitioning.
+    per_value = (
+        side_a.unionByName(side_b)
+        .withColumn("_bucket", F.floor(F.col("x") / bucket_width))
+        .repartition(*pair_bucket)
+        .groupBy(*pair_bucket, "x")
+        .agg(F.sum("ca").alias("ca"), F.sum("cb").alias("cb"))
     )
-    w = Window.partitionBy("plataforma_a", "plataforma_b").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    acc = per_value.withColumn("b_below", F.coalesce(F.sum("cb").over(w), F.lit(0)))
+    inside = Window.partitionBy(*pair_bucket).orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    per_value = per_value.withColumn("_in", F.coalesce(F.sum("cb").over(inside), F.lit(0)))
+    buckets = per_value.groupBy(*pair_bucket).agg(F.sum("cb").alias("_cb"))
+    # One row per (pair, bucket): the partition of a pair holds its buckets only.
+    earlier = Window.partitionBy("plataforma_a", "plataforma_b").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.select(*pair_bucket, F.coalesce(F.sum("_cb").over(earlier), F.lit(0)).alias("_off"))
+    acc = per_value.join(offsets, pair_bucket).withColumn("b_below", F.col("_off") + F.col("_in"))
     u = acc.groupBy("plataforma_a", "plataforma_b").agg(
         F.sum(F.col("ca") * (F.col("b_below") + F.col("cb") / 2.0)).alias("u_a")
     )
