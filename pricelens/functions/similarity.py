@@ -7,9 +7,8 @@ is computed with the bit-parallel method of Allison-Dix / Hyyrö over Python
 integers, one word per title.
 
 Only the pieces Spark cannot express natively live here: the Unicode NFD
-normalisation and the LCS length. They are exposed as Arrow pandas UDFs and
-are applied to distinct titles or to candidate pairs that native bounds
-could not decide.
+normalisation and the LCS-based pair scores. They run in Arrow batches
+(a pandas UDF over distinct titles, ``mapInPandas`` over candidate pairs).
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, IntegerType, StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from pricelens.session import ship_package
 
@@ -160,11 +159,6 @@ def normalize_title_udf(names: pd.Series) -> pd.Series:
     return names.map(normalize_title, na_action="ignore")
 
 
-@pandas_udf(IntegerType())
-def lcs_length_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
-
-
 def score_pair_batches(sort_threshold: float, set_threshold: float):
     """``mapInPandas`` function: candidate pairs in, pairs with a passing score out."""
 
