@@ -2,10 +2,10 @@
 
 One weight per text feature serves all grades: a text's features add up to a
 single number, and ordered thresholds on it give the chance of each grade or
-worse. The expected severity is the sum of those chances. Features are words
-and the beginnings of words, which inflected forms share; only those that
-labelled texts show to matter get a weight, so the model stays small enough
-to send to every task.
+worse. The expected severity is the sum of those chances. Features are the
+beginnings of words, which inflected forms share; only those that labelled
+texts show to matter get a weight, so the model stays small enough to send to
+every task.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pricelens.session import checkpoint_dir, ship_package
 
 WORD = re.compile(r"\w+")
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7)
 MIN_DOCS = 5
 MIN_LOG_ODDS = 2.5
 CACHED_WORDS = 500_000
@@ -32,7 +32,7 @@ TOXIC_FROM = 0.5
 
 
 def word_features(word: str) -> list[str]:
-    return [f"={word}", *(word[:n] for n in STEMS if len(word) >= n)]
+    return [word[:n] for n in STEMS if len(word) >= n] or [word]
 
 
 def text_features(text: str | None) -> Counter:
@@ -125,8 +125,10 @@ def learn_severity(docs: DataFrame, grades: DataFrame, train_rows: int = 20_000,
     chosen = grades.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.col(text_col).cast("string").alias("text"))
-    # Bounded by train_rows; copies of a text teach no more than one of them.
-    sample = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text", "grade"]).select("text", "grade").checkpoint()
+    # Copies of a text should teach no more than one of them; changed copies mostly keep the longest word.
+    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
+    sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("longest", longest)  # bounded by train_rows
+    sample = sample.dropDuplicates(["longest", "grade"]).select("text", "grade").checkpoint()
     telling = telling_features(sample, max_features)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
