@@ -24,7 +24,7 @@ from pricelens.session import checkpoint_dir, ship_package
 
 WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6, 7)
-MIN_DOCS = 5
+MIN_DOCS = 6
 MIN_LOG_ODDS = 2.5
 CACHED_WORDS = 500_000
 #: Expected severity from which a text counts as toxic.
@@ -103,7 +103,7 @@ def telling_features(sample: DataFrame, max_features: int) -> dict[str, float]:
             for text, grade in zip(*batch.columns, strict=True):
                 docs[grade.as_py() > 0].update(text_features(text.as_py()).keys())
         for toxic, counts in enumerate(docs):
-            yield pa.RecordBatch.from_pydict({"feature": pa.array(counts.keys(), pa.string()), "toxic": [toxic] * len(counts), "n": pa.array(counts.values(), pa.int64())})
+            yield pa.RecordBatch.from_pydict({"feature": pa.array(counts.keys(), pa.string()), "toxic": pa.array([toxic] * len(counts), pa.int64()), "n": pa.array(counts.values(), pa.int64())})
 
     totals = {r["toxic"]: r["n"] for r in sample.groupBy((F.col("grade") > 0).cast("int").alias("toxic")).agg(F.count(F.lit(1)).alias("n")).collect()}
     odds = lambda n, all_: (n + F.lit(0.5)) / (F.lit(all_) - n + 0.5)
@@ -125,9 +125,9 @@ def learn_severity(docs: DataFrame, grades: DataFrame, train_rows: int = 20_000,
     chosen = grades.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.col(text_col).cast("string").alias("text"))
-    # Copies of a text should teach no more than one of them; changed copies mostly keep the longest word.
-    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
-    sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("longest", longest)  # bounded by train_rows
+    # Copies of a text should teach no more than one of them; changed copies mostly keep the longest words.
+    words = F.transform(F.array_distinct(F.split("text", r"\s+")), lambda w: F.struct(F.length(w).alias("n"), w.alias("w")))
+    sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("longest", F.slice(F.sort_array(words, asc=False), 1, 3))  # bounded by train_rows
     sample = sample.dropDuplicates(["longest", "grade"]).select("text", "grade").checkpoint()
     telling = telling_features(sample, max_features)
 
