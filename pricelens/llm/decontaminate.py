@@ -29,13 +29,15 @@ MAX_SEEDS = 500_000
 
 
 def words_of(text: Column) -> Column:
-    """Words in lower case, without punctuation."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Hashes of the words in lower case, without punctuation; a first or last one may be that of no word."""
+    return F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.xxhash64(w))
 
 
 def with_seeds(texts: DataFrame, at: str) -> DataFrame:
     """A row with ``seed`` (hash) for each seed at each position ``at`` of ``words``."""
-    placed = texts.filter(F.size("words") >= SPAN).select("*", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias(at))
+    # Not a filter on the size, which would have the text split twice.
+    places = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
+    placed = texts.select("*", F.explode(places).alias(at))
     hashes = [F.xxhash64(F.lit(k), *(F.get("words", F.col(at) + i) for i in seed)) for k, seed in enumerate(SEEDS)]
     return placed.select("*", F.explode(F.array(*hashes)).alias("seed"))
 
@@ -59,7 +61,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text")
     table give one row, other columns are ignored, and an empty table gives
     an empty result.
     """
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
+    items = benchmark.select("item_id", F.array_remove(words_of(F.col("text")), F.xxhash64(F.lit(""))).alias("words"))
     seeds = with_seeds(items, "item_at").select("item_id", "item_at", "seed", F.col("words").alias("item")).distinct()
     scans = max(1, math.ceil(seeds.count() / MAX_SEEDS))
     texts = with_seeds(docs.select("doc_id", words_of(F.col(text_col)).alias("words")), "at")
