@@ -12,8 +12,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ PART_CHARS = 1 << 20
 CACHED_WORDS = 300_000
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as a worker remembers them: lists of them would take several times the memory."""
+    return np.array(ids, np.int32).tobytes()
+
+
 class Pieces:
     """Encodes and decodes with one model, remembering words."""
 
@@ -36,8 +41,8 @@ class Pieces:
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("this model has pieces that reach beyond a word")
-        self.space = {" ": [self.model.piece_to_id("▁")]}  # a last space; an empty text would have no ids
-        self.known: dict[str, list[int]] = dict(self.space)
+        self.space = {" ": packed([self.model.piece_to_id("▁")])}  # a last space; an empty text would have no ids
+        self.known: dict[str, bytes] = dict(self.space)
 
     def encode(self, text: str) -> list[int]:
         # The model puts a space before a text, and reads its sign for a space as one.
@@ -45,8 +50,8 @@ class Pieces:
         if len(self.known) > CACHED_WORDS:
             self.known = dict(self.space)
         if new := list(set(words).difference(self.known)):
-            self.known.update(zip(new, self.model.encode([w[1:] for w in new], num_threads=1), strict=True))
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+            self.known.update(zip(new, map(packed, self.model.encode([w[1:] for w in new], num_threads=1)), strict=True))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
