@@ -70,10 +70,3 @@ def discount_label(pct: Column | str) -> Column:
     """'-N%' with N the truncated discount when above 0, else ''."""
     p = _col(pct)
     return F.when(p > 0, F.concat(F.lit("-"), p.cast("long").cast("string"), F.lit("%"))).otherwise(F.lit(""))
-
-
-def build_card_price(whole: Column | str, fraction: Column | str) -> Column:
-    """Price text from split price nodes: whole part without '.', '€' and spaces, '.', fraction or '00'."""
-    w = F.regexp_replace(_col(whole), r"[.€\s]", "")
-    f = F.coalesce(_col(fraction), F.lit("00"))
-    return F.when(_col(whole).isNull(), F.lit(None).cast("string")).otherwise(F.concat(w, F.lit("."), f))

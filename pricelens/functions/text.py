@@ -80,11 +80,13 @@ def link_ok(link: Column | str) -> Column:
 
 
 def is_laptop(name: Column | str, terms: Sequence[str] = NOISE_TERMS) -> Column:
-    """False when the lower-cased title contains any noise term; null titles count as laptops.
+    """False when the lower-cased title contains any noise term; null titles count as laptops, and without terms all do.
 
     One lower-casing and one scan of an alternation of quoted terms: the
     cleaning filter inlines this expression, so it must not repeat pieces.
     """
+    if not terms:
+        return F.lit(True)
     pattern = "|".join(r"\Q" + t + r"\E" for t in terms)
     return F.when(_col(name).isNull(), F.lit(True)).otherwise(~F.lower(_col(name)).rlike(pattern))
 
@@ -92,8 +94,3 @@ def is_laptop(name: Column | str, terms: Sequence[str] = NOISE_TERMS) -> Column:
 def signature(name: Column | str, length: int = 90) -> Column:
     """Title signature: lower case, white-space runs as one space, first ``length`` characters."""
     return F.substring(F.regexp_replace(F.lower(_col(name)), WS_CLASS + "+", " "), 1, length)
-
-
-def first_chars(c: Column | str, n: int) -> Column:
-    """First ``n`` characters (code points)."""
-    return F.substring(_col(c), 1, n)

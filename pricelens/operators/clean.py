@@ -55,11 +55,6 @@ def parse_listings(raw: DataFrame, price_mode: str = "eu") -> DataFrame:
     return df.withColumns(date_parts("fecha_extraccion"))
 
 
-def valid_rows(parsed: DataFrame) -> DataFrame:
-    """Drop rows with a null name, current price or scrape time."""
-    return parsed.dropna(subset=["nombre", "precio_actual_num", "fecha_extraccion"])
-
-
 def keep_last(df: DataFrame, keys: Sequence[str], order_col: str = "row_id", where: str | None = None) -> DataFrame:
     """Keep, per key, the row with the largest ``order_col``; null keys compare equal.
 
@@ -157,7 +152,7 @@ def write_processed(clean: DataFrame, path: str, mode: str = "overwrite") -> Non
     require_columns(clean, CLEAN_COLUMNS, "processed table")
     (
         clean.withColumn("snapshot_date", F.to_date("fecha_extraccion"))
-        .repartition("snapshot_date")
+        .hint("rebalance", F.col("snapshot_date"))
         .write.mode(mode)
         .partitionBy("snapshot_date")
         .parquet(path)

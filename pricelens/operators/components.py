@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from pricelens.session import checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both orientations of every edge, no self loops, no repeats."""
@@ -43,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(own).filter(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes``: column ``id``; ``edges``: columns ``src``, ``dst`` (any
@@ -52,7 +50,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     checkpoint_dir(nodes.sparkSession)
     current = _undirected(edges).checkpoint()
     prev_sig = None
-    for _ in range(max_rounds):
+    while True:
         large = _large_star(current)
         small = _small_star(large).checkpoint()
         sig = small.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
@@ -61,8 +59,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         if sig == prev_sig:
             break
         prev_sig = sig
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence each edge (u > v) points u at its component's root v.
     labels = small.select(F.col("u").alias("id"), F.col("v").alias("root"))
     return nodes.select("id").distinct().join(labels, "id", "left").select("id", F.coalesce("root", "id").alias("root"))

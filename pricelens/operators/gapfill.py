@@ -123,7 +123,7 @@ def write_simulated_days(filled: DataFrame, path: str) -> None:
     """One output folder per simulated day."""
     (
         filled.withColumn("snapshot_date", F.to_date("fecha_extraccion"))
-        .repartition("snapshot_date")
+        .hint("rebalance", F.col("snapshot_date"))
         .write.mode("overwrite")
         .partitionBy("snapshot_date")
         .parquet(path)

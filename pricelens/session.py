@@ -39,6 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="pricelens-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir()
@@ -56,14 +58,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote schemes)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    local = path[len("file:"):] if path.startswith("file:") else path
-    os.makedirs(os.path.dirname(local.rstrip("/")) or ".", exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -128,3 +128,10 @@ def test_spread_scan_keeps_rows(spark, small_dir):
     assert sorted(r.row_id for r in spread.select("row_id").collect()) == sorted(r.row_id for r in scan.select("row_id").collect())
     # A scan that already has enough splits is returned unchanged.
     assert spread_scan(scan, "row_id", min_partitions=1) is scan
+
+
+def test_without_noise_terms_every_title_stays(spark):
+    from pricelens.functions.text import is_laptop
+
+    titles = spark.createDataFrame([("Monitor 27",), (None,), ("",)], "nombre string")
+    assert [r[0] for r in titles.select(is_laptop("nombre", ())).collect()] == [True, True, True]
