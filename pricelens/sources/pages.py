@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import absolutize_url
@@ -37,13 +38,16 @@ _RAW_TEXT = {"script", "style"}
 
 # ------------------------------------------------------------------ native
 
+def _blocked() -> Column:
+    """True for a page whose text holds one of the block words."""
+    low = F.lower(F.coalesce(F.col("html"), F.lit("")))
+    return reduce(Column.__or__, (low.contains(w) for w in BLOCK_WORDS))
+
+
 def page_block_flags(pages: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Per page: status, size in characters, marker and name-word presence, block and usable flags."""
     html = F.coalesce(F.col("html"), F.lit(""))
-    low = F.lower(html)
-    blocked = F.lit(False)
-    for w in BLOCK_WORDS:
-        blocked = blocked | low.contains(w)
+    blocked = _blocked()
     return pages.select(
         "page_id", "shop", "http_status",
         F.length(html).cast("long").alias("html_chars"),
@@ -253,7 +257,7 @@ def extract_cards(html: str, cfg: dict) -> list[dict]:
             price = _text_at(card, cfg["price_sel"])
         else:
             whole = _text_at(card, cfg.get("price_whole_sel"))
-            if whole is None:
+            if not whole:
                 price = None
             else:
                 frac = _text_at(card, cfg.get("price_fraction_sel"))
@@ -293,8 +297,7 @@ def _cards_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _usable(pages: DataFrame) -> DataFrame:
-    flags = page_block_flags(pages).select("page_id", "usable")
-    return pages.join(flags, "page_id").filter("usable").drop("usable")
+    return pages.filter((F.col("http_status") == 200) & ~_blocked())
 
 
 def page_cards(pages: DataFrame, selectors: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Gap fill and the incremental streaming clean on small made-up rows."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -74,3 +75,17 @@ def test_streaming_equals_batch_across_restarts(spark):
     want = sorted(tuple(r) for r in clean_listings(raw).collect())
     assert got == want
     assert [r[0] for r in got] == [4, 7, 8]
+
+    # A crash while the last batch was written: part of its rows and its commit are missing.
+    last = max(int(name) for name in os.listdir(os.path.join(ckpt, "commits")) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    (stream,) = (name for name in os.listdir(processed) if name.startswith("stream="))
+    parts = glob.glob(os.path.join(processed, stream, f"batch={last}", "*", "*.parquet"))
+    os.remove(parts[0])
+    run_incremental(spark, os.path.join(root, "in"), processed, ckpt, max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in read_table(spark, processed).collect()) == want
+
+    # Another stream over the same files adds nothing and replaces nothing.
+    run_incremental(spark, os.path.join(root, "in"), processed, os.path.join(root, "ckpt2"))
+    assert sorted(tuple(r) for r in read_table(spark, processed).collect()) == want

@@ -46,6 +46,11 @@ def test_cards_split_prices_and_limits():
     assert third["precio_actual"] is None
 
 
+def test_empty_whole_price_is_no_price():
+    page = SPLIT_PAGE.replace('<span class="a-price-whole">899</span>', '<span class="a-price-whole"> </span>')
+    assert extract_cards(page, SPLIT_CFG)[1]["precio_actual"] is None
+
+
 def test_page_cards_job_drops_and_absolutizes(spark):
     pages = spark.createDataFrame(
         [(1, "Amazon", "u", dt.datetime(2026, 5, 1, 9, 0), 200, SPLIT_PAGE),
