@@ -21,6 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -298,6 +299,12 @@ class Encoder:
                 yield self.fast.encode_to_numpy(text.as_py() or "").astype(np.uint32)
 
 
+@lru_cache(1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """Built once for all tasks of a worker."""
+    return Encoder(tokenizer_json)
+
+
 def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts and write their ids in ascending order of ``id_col``; returns the list of files (``FILES``).
 
@@ -320,9 +327,9 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int | N
     ordered = rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order, "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file, done = Encoder(shared.value), None, []
+        file, done = None, []
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0), encoder.encode(batch.column(1)), strict=True):
+            for doc_id, ids in zip(batch.column(0), encoder(shared.value).encode(batch.column(1)), strict=True):
                 file = file or IdFile(folder)
                 file.add(doc_id.as_py(), np.concatenate([ids, end]))
                 if file.ids >= FILE_IDS:
