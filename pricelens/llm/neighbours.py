@@ -32,24 +32,30 @@ def usable(vector: Column) -> Column:
 
 
 def tiles(vectors: DataFrame, rows: int) -> DataFrame:
-    """Pack ``id``, ``vector`` into ``TILE`` rows of up to ``rows`` vectors of one length."""
+    """Pack ``id``, ``vector`` into ``TILE`` rows of up to ``rows`` vectors of one length, with no id twice in a tile."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list] = {}
+        waiting: dict[int, list[dict[int, np.ndarray]]] = {}
 
-        def tile(dims: int) -> pa.RecordBatch:
-            ids, data = zip(*waiting.pop(dims), strict=True)
-            columns = [pa.array([dims], pa.int32()), pa.array([np.array(ids, "<i8").tobytes()]), pa.array([np.stack(data).tobytes()])]
+        def tile(dims: int, vectors: dict[int, np.ndarray]) -> pa.RecordBatch:
+            columns = [pa.array([dims], pa.int32()), pa.array([np.array(list(vectors), "<i8").tobytes()]), pa.array([np.stack(list(vectors.values())).tobytes()])]
             return pa.RecordBatch.from_arrays(columns, ["dims", "ids", "vectors"])
 
         for batch in batches:
             for i, v in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = v.values.to_numpy(zero_copy_only=False).astype("<f8")
-                waiting.setdefault(len(data), []).append((i, data))
-                if len(waiting[len(data)]) == rows:
-                    yield tile(len(data))
-        for dims in list(waiting):
-            yield tile(dims)
+                tiles = waiting.setdefault(len(data), [])
+                # Another vector with the same id goes to a further tile, the same one again counts once.
+                to = next((t for t in tiles if i not in t or (t[i] == data).all()), None)
+                if to is None:
+                    tiles.append(to := {})
+                to[i] = data
+                if len(to) == rows:
+                    yield tile(len(data), to)
+                    tiles[:] = [t for t in tiles if t is not to]
+        for dims, tiles in waiting.items():
+            for vectors in tiles:
+                yield tile(dims, vectors)
 
     return vectors.mapInArrow(pack, TILE)
 
@@ -95,8 +101,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller ``vec_id``. A query is never its own neighbour. Vectors that are
     null, zero or hold a null, NaN or infinite component take no part, and
-    vectors of different lengths are not compared. Rows that repeat an id and
-    vector count once; other columns are ignored. Without queries or
+    vectors of different lengths are not compared. Of rows
+    that share an id, the nearest counts; other columns are ignored. Without queries or
     candidates the result is empty.
     """
     spark = vectors.sparkSession
@@ -120,7 +126,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
                 for q, found, score in nearest_in_tile(asked, Rounded(dims, ids, data), k):
                     if old := best.get(at := int(asked.ids[q])):
                         found, score = np.concatenate([old[0], found]), np.concatenate([old[1], score])
-                        first = np.lexsort((found, score))[:k]
+                        order = np.lexsort((found, score))
+                        # Tiles can repeat an id, which counts where it is nearest.
+                        first = order[np.sort(np.unique(found[order], return_index=True)[1])[:k]]
                         found, score = found[first], score[first]
                     best[at] = found, score
         n = [len(f) for f, _ in best.values()]
@@ -128,7 +136,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
             columns = [np.repeat(list(best), n), *(np.concatenate(x) for x in zip(*best.values(), strict=True))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
-    found = pairs.mapInArrow(search, FOUND).dropDuplicates(["query_id", "vec_id"])
+    found = pairs.mapInArrow(search, FOUND).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

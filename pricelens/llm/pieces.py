@@ -44,14 +44,14 @@ class Pieces:
         self.space = {" ": packed([self.model.piece_to_id("▁")])}  # a last space; an empty text would have no ids
         self.known: dict[str, bytes] = dict(self.space)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         # The model puts a space before a text, and reads its sign for a space as one.
         words = WORD.findall(" " + text.replace("▁", " ")) if text else []
         if len(self.known) > CACHED_WORDS:
             self.known = dict(self.space)
         if new := list(set(words).difference(self.known)):
             self.known.update(zip(new, map(packed, self.model.encode([w[1:] for w in new], num_threads=1)), strict=True))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32).tolist()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
@@ -82,7 +82,9 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", out_c
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(shared.value)
         for batch in texts:
-            yield pa.array((pieces.encode(t.as_py() or "") for t in batch), pa.list_(pa.int32()))
+            found = [pieces.encode(t.as_py()) for t in batch]
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,10 +95,11 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", out_c
     docs = docs.drop(out_col)
     giant = F.coalesce(F.length(text_col) > GIANT_CHARS, F.lit(False))
     usual = docs.filter(~giant).withColumn(out_col, ids(F.col(text_col).cast("string")))
-    giants = docs.filter(giant).withColumn("row_", F.monotonically_increasing_id())
-    cuts = giants.select("row_", text_col).mapInArrow(cut, "row_ long, n long, part string").repartition("row_", "n")
+    # All columns travel in one, so that none of them clashes with those used here.
+    giants = docs.filter(giant).select(F.struct(*docs.columns).alias("doc"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row_"))
+    cuts = giants.select("row_", "text").mapInArrow(cut, "row_ long, n long, part string").repartition("row_", "n")
     joined = cuts.select("row_", F.struct("n", ids("part").alias("ids")).alias("part")).groupBy("row_").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    return usual.union(giants.join(joined, "row_").withColumn(out_col, F.flatten("parts.ids")).drop("row_", "parts"))
+    return usual.union(giants.join(joined, "row_").select("doc.*", F.flatten("parts.ids")))
 
 
 def decode_texts(encoded: DataFrame, model_file: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:

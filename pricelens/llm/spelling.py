@@ -9,11 +9,9 @@ a word with one edit have found a neighbour.
 
 Near the root every node has many edges, so no edit is tried there: of two
 neighbours either the first or the last half is equal, and the words are also
-walked from their ends. And since an edited state can only end as deep as it
-has letters left, it need not step letter by letter: each node has, besides
-its edges of one letter, one edge for each length of word below it, that
-spells the largest power of two of the letters left. Few joins find all
-neighbours of the longest words.
+walked from their ends. After the edit a state follows longer edges, that
+spell what is left of a word, or of very long words a power of two of
+letters. So few joins find all neighbours of the longest words.
 """
 
 from __future__ import annotations
@@ -33,6 +31,8 @@ from pricelens.session import checkpoint_dir, ship_package
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 #: Different words that a task counts before it hands them on.
 COUNTED_WORDS = 500_000
+#: An edge spells the whole rest of a word up to this length.
+EDGE_LETTERS = 16
 
 
 def count_words(docs: DataFrame, misspell: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,67 +74,66 @@ def count_words(docs: DataFrame, misspell: int | None = None, id_col: str = "doc
     return rows.mapInArrow(counted, "word string, n long").filter("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def node(backwards: Column, prefix: Column) -> Column:
-    """A trie's node, by the letters that lead to it."""
-    return F.xxhash64(backwards, prefix)
+def letters(word: Column, start: int | Column, n: int | Column) -> Column:
+    """``n`` letters after the first ``start`` ones."""
+    return F.substr(word, F.lit(start) + 1, F.lit(n))
 
 
 def stride(left: Column) -> Column:
-    """The largest power of two up to ``left``, 0 for 0."""
-    return F.when(left > 0, F.call_function("shiftleft", F.lit(1), F.length(F.bin(left.cast("long"))) - 1)).otherwise(0)
-
-
-def letters(word: str, start: str | Column, n: int | Column) -> Column:
-    """``n`` letters after the first ``start`` ones."""
-    return F.substr(F.col(word), F.lit(start) + 1 if isinstance(start, int) else start + 1, F.lit(n))
+    """Letters of the edge that a word takes with ``left`` letters to go: all, or of many the largest power of two."""
+    return F.when(left <= EDGE_LETTERS, left).otherwise(F.call_function("shiftleft", F.lit(1), F.length(F.bin(left.cast("long"))) - 1))
+
+
+def path_of(words: DataFrame) -> DataFrame:
+    """The nodes of each word from its middle on, forwards and backwards, with the ``rest`` of it below."""
+    both = words.select("word", F.explode(F.array(F.lit(False), F.lit(True))).alias("backwards"), F.length("word").alias("size"))
+    spelt = F.when(F.col("backwards"), F.reverse("word")).otherwise(F.col("word")).alias("spelt")
+    # A neighbour may be a letter longer, so edges start a letter before the middle.
+    read = F.explode(F.sequence(F.floor((F.col("size") - 1) / 2).cast("int"), F.col("size"))).alias("read")
+    # A node is known by the letters that lead to it.
+    node = F.xxhash64("backwards", letters(F.col("spelt"), 0, F.col("read"))).alias("node")
+    steps = both.select("word", "backwards", "size", spelt).select("*", read)
+    return steps.select("*", node, letters(F.col("spelt"), F.col("read"), F.col("size")).alias("rest"), (F.col("size") - F.col("read")).alias("left"))
+
+
+def edited(path: DataFrame) -> DataFrame:
+    """The states (``word``, ``rest`` to read, ``node``) that one edit leads to."""
+    start = path.filter(F.col("read") >= F.floor(F.col("size") / 2))
+    first, after = letters(F.col("rest"), 0, 1), letters(F.col("rest"), 1, F.length("rest"))
+    deleted = start.filter((F.col("left") > 0) & (first != letters(F.col("rest"), 1, 1))).select("word", after.alias("rest"), "node")
+    # Edges of one letter. They serve words with as many letters left, which replace one, and words with one fewer, which insert it.
+    child = F.xxhash64("backwards", letters(F.col("spelt"), 0, F.col("read") + 1))
+    edges = path.filter("left > 0").select("node", "left", F.explode(F.array(F.lit(0), F.lit(1))).alias("more"), first.alias("letter"), child.alias("child"))
+    edges = edges.groupBy(F.xxhash64("node", F.col("left") - F.col("more")).alias("key")).agg(F.collect_set(F.struct("more", "letter", "child")).alias("edges"))
+    met = start.select(F.xxhash64("node", "left").alias("key"), "word", "rest").join(edges, "key").select("word", "rest", F.explode("edges").alias("edge"))
+    changed = met.filter(F.col("edge.letter") != first).select("word", F.when(F.col("edge.more") == 1, F.col("rest")).otherwise(after).alias("rest"), F.col("edge.child").alias("node"))
+    return deleted.union(changed)
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``word`` and ``near``: all pairs, both ways, that one edit apart.
+    """``word`` and ``near``: all pairs, both ways, that are one edit apart.
 
-    ``words`` has a column ``word``; nulls and repeats do not count. Edits are
-    one code point inserted, deleted or replaced. The work of a word grows
-    with the square of its length.
+    ``words`` has a column ``word``; nulls, empty words and repeats do not
+    count. Edits are one code point inserted, deleted or replaced. The work
+    of a word grows with the square of its length.
     """
     checkpoint_dir(words.sparkSession)
-    both = words.select("word").filter("word is not null").distinct()
-    both = both.select("word", F.explode(F.array(F.lit(False), F.lit(True))).alias("backwards"))
-    both = both.withColumn("spelt", F.when(F.col("backwards"), F.reverse("word")).otherwise(F.col("word"))).withColumn("size", F.length("word"))
-    # A neighbour may be a letter longer, so its edges start a letter before its middle.
-    depth = F.explode(F.sequence(F.floor((F.col("size") - 1) / 2).cast("int"), F.col("size"))).alias("read")
-    path = both.filter("size > 0").select("word", "backwards", "spelt", "size", depth)
-    path = path.select("*", node(F.col("backwards"), letters("spelt", 0, F.col("read"))).alias("node"), (F.col("size") - F.col("read")).alias("left")).checkpoint()
-
-    def edges(length: Column) -> DataFrame:
-        label = letters("spelt", F.col("read"), length)
-        child = node(F.col("backwards"), letters("spelt", 0, F.col("read") + length))
-        return path.filter("left > 0").select("node", "left", label.alias("label"), child.alias("child")).distinct()
-
-    # States: the word, its letters still to read, the node, and one edit made or not.
-    start = path.filter(F.col("read") >= F.floor(F.col("size") / 2)).select("word", letters("spelt", F.col("read"), F.col("left")).alias("rest"), "node", "left")
-    first = letters("rest", 0, 1)
-    after = letters("rest", 1, F.col("left"))
-    deleted = start.filter((F.col("left") > 0) & (first != letters("rest", 1, 1))).select("word", after.alias("rest"), "node")
-    # A letter replaced leads to a word as long, one inserted to a word that has one more.
-    change = F.array(F.struct(F.lit(0).alias("more"), after.alias("after")), F.struct(F.lit(1).alias("more"), F.col("rest").alias("after")))
-    asked = start.select("word", "node", first.alias("first"), "left", F.explode(change).alias("change")).select("word", "node", "first", (F.col("left") + F.col("change.more")).alias("left"), F.col("change.after").alias("rest"))
-    changed = asked.filter("left > 0").join(edges(F.lit(1)), ["node", "left"]).filter("label != first").select("word", "rest", F.col("child").alias("node"))
-    states = deleted.union(changed).withColumn("left", F.length("rest")).checkpoint()
-
-    below, found = edges(stride(F.col("left"))).checkpoint(), []
+    path = path_of(words.select("word").filter("word != ''").distinct().checkpoint())
+    step = stride(F.col("left"))
+    key = lambda rest: F.xxhash64("node", F.length(rest), letters(F.col(rest), 0, stride(F.length(rest))))
+    ends = step == F.col("left")
+    child = F.when(~ends, F.xxhash64("backwards", letters(F.col("spelt"), 0, F.col("read") + step)))
+    below = path.groupBy(key("rest").alias("key")).agg(F.first(child).alias("node"), F.first(F.when(ends, F.col("word"))).alias("near"))
+    states, found = edited(path), None
     while True:
-        found.append(states.filter("left = 0").select("word", "node"))
-        states = states.filter("left > 0")
+        moved = states.select(key("rest").alias("key"), "word", letters(F.col("rest"), stride(F.length("rest")), F.length("rest")).alias("rest")).join(below, "key").checkpoint()
+        ended = moved.filter("near is not null").select("word", "near")
+        found = ended if found is None else found.union(ended)
+        states = moved.filter("near is null").select("word", "rest", "node")
         if states.isEmpty():
             break
-        step = stride(F.col("left"))
-        moved = states.withColumn("label", letters("rest", 0, step)).join(below, ["node", "left", "label"])
-        states = moved.select("word", letters("rest", step, F.col("left")).alias("rest"), F.col("child").alias("node")).withColumn("left", F.length("rest")).checkpoint()
-    ended = found[0]
-    for more in found[1:]:
-        ended = ended.union(more)
-    ends = path.filter("left = 0").select("node", F.col("word").alias("near"))
-    return ended.join(ends, "node").filter("word != near").select("word", "near").distinct()
+    # Nodes and keys are hashes, of which two could be equal by chance.
+    return found.distinct().filter(F.call_function("levenshtein", F.col("word"), F.col("near"), F.lit(1)) == 1)
 
 
 def variants(words: DataFrame, times: int = 5) -> DataFrame:

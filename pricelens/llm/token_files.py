@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 from pricelens.session import ship_package, work_dir
 
 BLOCK_IDS = 1 << 22
-LANES = 4096
+LANES = 8192
 FILE_IDS = 1 << 26
 MAGIC = b"IDBLOCK1"
 #: Of a block: ids, stretches coded side by side, size of the vocabulary, words of payload, checksum.
@@ -277,6 +277,9 @@ class Encoder:
     """
 
     SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    #: The same for texts without two spaces in a row, which needs no look ahead.
+    SINGLE_SPACES = SPLIT.replace(r"\s+(?!\S)|\s+", r"\s")
+    SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
     COMMON = r"\x{0}-\x{52f}\x{1e00}-\x{1eff}\x{2000}-\x{206f}\x{20ac}"
 
     def __init__(self, tokenizer_json: str):
@@ -287,16 +290,17 @@ class Encoder:
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         pieces = {bytes(map(byte.get, p)): i for p, i in self.slow.get_vocab().items() if p not in special}
-        self.fast = tiktoken.Encoding("bytes", pat_str=self.SPLIT, mergeable_ranks=pieces, special_tokens={})
+        self.fast, self.faster = (tiktoken.Encoding("bytes", pat_str=p, mergeable_ranks=pieces, special_tokens={}) for p in (self.SPLIT, self.SINGLE_SPACES))
         self.rare = "|".join([f"[^{self.COMMON}]", *map(re.escape, special)])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null has none."""
-        for text, rare in zip(texts, pc.match_substring_regex(texts, self.rare), strict=True):
+        checks = (pc.match_substring_regex(texts, r) for r in (self.rare, self.SPACE * 2))
+        for text, rare, double in zip(texts, *checks, strict=True):
             if rare.as_py():
                 yield np.array(self.slow.encode_batch_fast([text.as_py()], add_special_tokens=False)[0].ids, np.uint32)
             else:
-                yield self.fast.encode_to_numpy(text.as_py() or "").astype(np.uint32)
+                yield (self.fast if double.as_py() else self.faster).encode_to_numpy(text.as_py() or "").astype(np.uint32)
 
 
 @lru_cache(1)

@@ -36,3 +36,12 @@ def test_odd_vectors(spark):
     table = spark.createDataFrame([(i, v, 0.5) for i, v in rows], "vec_id long, embedding array<double>, score double")
     assert sorted(tuple(r) for r in nearest(table, table).collect()) == [(1, 1, 7, 2.0), (7, 1, 1, 2.0)]
     assert nearest(table.limit(0), table).collect() == nearest(table, table.limit(0)).collect() == []
+
+
+def test_repeated_rows(spark):
+    rng = np.random.default_rng(6)
+    vectors = {i: rng.normal(size=8).tolist() for i in range(40)}
+    rows = list(vectors.items()) + [(7, vectors[7])] * 30 + [(8, [9.0] * 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = nearest(table, table.filter("vec_id in (0, 7)")).collect()
+    assert sorted(tuple(r) for r in found) == by_brute_force(vectors, [0, 7])

@@ -16,7 +16,7 @@ def model_file(tokenizers_dir):
 
 def test_ids_are_the_librarys(spark, model_file, monkeypatch):
     library = SentencePieceProcessor(model_file=model_file)
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD)] + [(4, "a", "x")], "doc_id long, text string, ids string")
+    docs = spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(ODD)] + [(4, "a", "x", 0)], "doc_id long, text string, ids string, row_ int")
     for giant in (None, 10):
         if giant:
             monkeypatch.setattr("pricelens.llm.pieces.GIANT_CHARS", giant)
