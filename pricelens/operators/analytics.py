@@ -216,12 +216,7 @@ def cpu_families(rows: DataFrame, k: int = 8) -> DataFrame:
         F.count(F.lit(1)).alias("cantidad"), F.avg("precio_actual_num").alias("precio_medio")
     )
     top = fam.orderBy(F.col("cantidad").desc(), F.col("cpu_familia").asc()).limit(k)
-    return top.select(
-        "cpu_familia",
-        "cantidad",
-        "precio_medio",
-        F.format_string("%d uds • €%.0f medio", F.col("cantidad"), F.col("precio_medio")).alias("etiqueta"),
-    ).orderBy(F.col("cantidad").asc(), F.col("cpu_familia").desc())
+    return top.select("cpu_familia", "cantidad", "precio_medio").orderBy(F.col("cantidad").asc(), F.col("cpu_familia").desc())
 
 
 def benchmark_by_ram(market: DataFrame, benchmark: DataFrame) -> DataFrame:

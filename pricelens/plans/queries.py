@@ -26,6 +26,7 @@ from pricelens.operators.enrich import enrich_join as _enrich_join
 from pricelens.operators.enrich import enrich_listings as _enrich_listings
 from pricelens.functions import similarity as SIM
 from pricelens.operators import matching as M
+from pricelens.operators import price_checks as PC
 from pricelens.operators import resolution as R
 from pricelens.operators import resolved_analytics as RA
 from pricelens.plans import jobs as J
@@ -395,6 +396,30 @@ def cross_platform_compare(spark, data_dir):
     return RA.cross_platform_compare(match_products(spark, data_dir, *_PRICE_COLS))
 
 
+def entity_clusters(spark, data_dir):
+    return RA.entity_clusters(match_products(spark, data_dir, *_PRICE_COLS))
+
+
+def price_reactions(spark, data_dir, days: int = 7):
+    return RA.price_reactions(match_products(spark, data_dir, *_PRICE_COLS), days)
+
+
+# ------------------------------------------------------------ single offers
+
+def discount_check(spark, data_dir):
+    return PC.discount_check(clean_rows(spark, data_dir, "precio_actual_num", "precio_original_num"))
+
+
+def fair_price(spark, data_dir):
+    return PC.fair_price(clean_rows(spark, data_dir, "precio_actual_num"))
+
+
+def quarantine_lines(spark, data_dir):
+    """Set suspicious raw lines aside in a table of their own, the others in one for the clean; returns the first."""
+    aside, _ = PC.route_lines(spark, raw_rows(spark, data_dir), work_dir(spark, "quarantine"))
+    return aside.select("row_id", "file_name", "line_no", "motivos")
+
+
 # ------------------------------------------------------------------- pages
 
 def page_block_flags(spark, data_dir):

@@ -8,7 +8,7 @@ from pricelens.functions.text import normalize_platform
 from pricelens.operators.clean import CLEAN_LISTINGS_SQL, ETL_AUDIT_SQL, clean_listings, dedup_raw, etl_audit
 from pricelens.sources.tables import read_listing_raw
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 
 def test_price_edge_cases(spark):
@@ -89,19 +89,19 @@ def test_dedup_is_idempotent_and_keeps_null_keys(spark):
 def test_clean_on_golden_rows(spark):
     # Made-up rows in the shape of one shop's output file.
     rows = [
-        (1, "f.csv", "Impresora multifunción HP", "Precio de venta 60,90 €", "Precio original 71,90 €", "ElCorteIngles", "2026-04-20 22:47"),
-        (2, "f.csv", "Portátil Samsung Galaxy Book3 15,6\" i7-1355U 16GB 1TB", "Precio de venta 779 €", "Precio original 899 €", "ElCorteIngles", "2026-04-20 22:47"),
-        (3, "f.csv", "Portátil Samsung Galaxy Book3 15,6\" i7-1355U 16GB 1TB", "Precio de venta 769 €", "Precio original 899 €", "ElCorteIngles", "2026-04-20 22:47"),
-        (4, "f.csv", "  ", "Precio de venta 779 €", None, "ElCorteIngles", "2026-04-20 22:47"),
-        (5, "f.csv", "Portátil HP 14\"", "Agotado", None, "ElCorteIngles", "2026-04-20 22:47"),
-        (6, "f.csv", "Portátil HP 14\"", "999 €", None, "ElCorteIngles", "2026-04-31 22:47"),
+        (1, "f.csv", "Monitor Tejón 24", "Precio de venta 105,50 €", "Precio original 120 €", "ElCorteIngles", "2026-03-09 08:15"),
+        (2, "f.csv", "Portátil Tejón Lite 14\" 16GB 512GB", "Precio de venta 655 €", "Precio original 720 €", "ElCorteIngles", "2026-03-09 08:15"),
+        (3, "f.csv", "Portátil Tejón Lite 14\" 16GB 512GB", "Precio de venta 645 €", "Precio original 720 €", "ElCorteIngles", "2026-03-09 08:15"),
+        (4, "f.csv", "  ", "Precio de venta 655 €", None, "ElCorteIngles", "2026-03-09 08:15"),
+        (5, "f.csv", "Portátil Lince 15", "Agotado", None, "ElCorteIngles", "2026-03-09 08:15"),
+        (6, "f.csv", "Portátil Lince 15", "930 €", None, "ElCorteIngles", "2026-02-30 08:15"),
     ]
     df = spark.createDataFrame(rows, "row_id long, file_name string, nombre string, precio_actual string, precio_original string, plataforma string, fecha string")
     out = clean_listings(df).collect()
     assert [r.row_id for r in out] == [3]
     r = out[0]
-    assert (r.precio_actual_num, r.precio_original_num, r.descuento_pct) == (769.0, 899.0, 14.46)
-    assert r.fecha_extraccion == dt.datetime(2026, 4, 20, 22, 47) and (r.anio, r.mes, r.dia) == (2026, 4, 20)
+    assert (r.precio_actual_num, r.precio_original_num, r.descuento_pct) == (645.0, 720.0, 10.42)
+    assert r.fecha_extraccion == dt.datetime(2026, 3, 9, 8, 15) and (r.anio, r.mes, r.dia) == (2026, 3, 9)
     assert r.enlace is None
 
 
