@@ -103,20 +103,23 @@ def _compatible(a: str, b: str) -> F.Column:
     return cond
 
 
-def candidate_unit_pairs(units: DataFrame, cell_units: int = CELL_UNITS) -> DataFrame:
-    """Every compatible unordered pair of different units, exactly once.
+def _signatures(units: DataFrame) -> DataFrame:
+    return units.groupBy("sig").agg(
+        F.first("brand").alias("brand"), F.first("ram_gb").alias("ram_gb"),
+        F.first("storage_gb").alias("storage_gb"), F.count(F.lit(1)).alias("n"),
+    )
 
-    Signature pairs come from a nested-loop join of the signature table (one
+
+def _pairs_of(a: DataFrame, b: DataFrame, condition: F.Column, cell_units: int) -> DataFrame:
+    """Pairs of units of ``a`` and ``b`` whose signatures are compatible.
+
+    Signature pairs come from a nested-loop join of the signature tables (one
     row per distinct (brand, RAM, storage)); units are expanded per signature
     pair on a grid of ceil(n/cell_units) cells per side.
     """
-    sigs = units.groupBy("sig").agg(
-        F.first("brand").alias("brand"), F.first("ram_gb").alias("ram_gb"),
-        F.first("storage_gb").alias("storage_gb"), F.count(F.lit(1)).alias("n"),
-    )
     sp = (
-        sigs.alias("a")
-        .join(sigs.alias("b"), _compatible("a", "b") & (F.col("a.sig") <= F.col("b.sig")))
+        _signatures(a).alias("a")
+        .join(_signatures(b).alias("b"), _compatible("a", "b") & condition)
         .select(
             F.col("a.sig").alias("sa"), F.col("b.sig").alias("sb"),
             F.ceil(F.col("a.n") / cell_units).cast("int").alias("gi"),
@@ -124,26 +127,35 @@ def candidate_unit_pairs(units: DataFrame, cell_units: int = CELL_UNITS) -> Data
         )
     )
     cols = ["unit", "norm", "plats", "ts", "tset"]
-    u = units.select("sig", *cols)
     cell = F.pmod(F.xxhash64("unit"), F.col("_g")).cast("int")
     left = (
-        u.join(sp, u["sig"] == sp["sa"])
+        a.select("sig", *cols).join(sp, F.col("sig") == F.col("sa"))
         .withColumn("_g", F.col("gi")).withColumn("i", cell)
         .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("gj") - 1)))
         .select("sa", "sb", "i", "j", *[F.col(c).alias(c + "_a") for c in cols])
     )
     right = (
-        u.join(sp, u["sig"] == sp["sb"])
+        b.select("sig", *cols).join(sp, F.col("sig") == F.col("sb"))
         .withColumn("_g", F.col("gj")).withColumn("j", cell)
         .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("gi") - 1)))
         .select("sa", "sb", "i", "j", *[F.col(c).alias(c + "_b") for c in cols])
     )
-    pairs = left.join(right, ["sa", "sb", "i", "j"])
+    return left.join(right, ["sa", "sb", "i", "j"])
+
+
+def candidate_unit_pairs(units: DataFrame, cell_units: int = CELL_UNITS) -> DataFrame:
+    """Every compatible unordered pair of different units, exactly once."""
+    pairs = _pairs_of(units, units, F.col("a.sig") <= F.col("b.sig"), cell_units)
     pairs = pairs.filter((F.col("sa") != F.col("sb")) | (F.col("unit_a") < F.col("unit_b")))
     pairs = pairs.filter(F.col("unit_a") != F.col("unit_b"))
     return pairs.drop("sa", "sb", "i", "j")
 
 
+def pairs_with_known(new: DataFrame, known: DataFrame, cell_units: int = CELL_UNITS) -> DataFrame:
+    """Every compatible pair of a new and a known unit; the two tables share none."""
+    return _pairs_of(new, known, F.lit(True), cell_units).drop("sa", "sb", "i", "j")
+
+
 SCORED_SCHEMA = "unit_a long, unit_b long, sort_score double, set_score double"
 
 
@@ -227,10 +239,10 @@ def guard_pair_counts(specs: DataFrame) -> DataFrame:
     pa = per.select(F.col("sig").alias("sa"), F.col("plataforma").alias("p"), F.col("c").alias("ca"))
     pb = per.select(F.col("sig").alias("sb"), F.col("plataforma").alias("p"), F.col("c").alias("cb"))
     same = sp.join(pa, "sa").join(pb, ["sb", "p"]).groupBy("sa", "sb").agg(
-        F.sum(F.when(F.col("sa") == F.col("sb"), F.col("ca") * (F.col("ca") - 1) / 2).otherwise(F.col("ca") * F.col("cb"))).alias("same")
+        F.sum(F.when(F.col("sa") == F.col("sb"), F.shiftright(F.col("ca") * (F.col("ca") - 1), 1)).otherwise(F.col("ca") * F.col("cb"))).alias("same")
     )
     out = sp.join(same, ["sa", "sb"], "left").withColumn(
-        "pairs", F.when(F.col("sa") == F.col("sb"), F.col("na") * (F.col("na") - 1) / 2).otherwise(F.col("na") * F.col("nb"))
+        "pairs", F.when(F.col("sa") == F.col("sb"), F.shiftright(F.col("na") * (F.col("na") - 1), 1)).otherwise(F.col("na") * F.col("nb"))
     )
     return out.groupBy(F.col("pair_brand").alias("brand")).agg(
         F.sum("pairs").cast("long").alias("n_pairs"), F.coalesce(F.sum("same"), F.lit(0)).cast("long").alias("n_same_platform")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.blocking import rare_token_pairs, with_titles
 from pricelens.operators.components import connected_components, dense_rank_ids
 from pricelens.operators.matching import (
     SET_THRESHOLD,
@@ -14,11 +16,14 @@ from pricelens.operators.matching import (
     entries_of,
     entry_specs,
     match_edges,
+    score_unit_pairs,
     unit_edges,
     units_of,
 )
 from pricelens.operators.skew import salted_lookup_join
 
+log = logging.getLogger("pricelens")
+
 
 @dataclass
 class Resolution:
@@ -28,24 +33,39 @@ class Resolution:
     units: DataFrame
     scored: DataFrame  # accepted unit pairs with sort_score / set_score
     entry_components: DataFrame  # nombre, plataforma, root
+    compared: int | None = None  # unit pairs scored, where matching went through rare tokens
 
     def edges(self) -> DataFrame:
         """Entry-level accepted pairs."""
         return match_edges(self.entry_units, self.scored)
 
 
-def resolve(clean: DataFrame, sort_threshold: float = SORT_THRESHOLD, set_threshold: float = SET_THRESHOLD) -> Resolution:
-    """Match all entries of the clean rows (noise included, as given) and close transitively."""
+def resolve(
+    clean: DataFrame, sort_threshold: float = SORT_THRESHOLD, set_threshold: float = SET_THRESHOLD, rare_tokens: int | None = None
+) -> Resolution:
+    """Match all entries of the clean rows (noise included, as given) and close transitively.
+
+    With ``rare_tokens``, for large catalogues, titles are only compared with
+    those that hold one of their so many least frequent tokens. That can miss
+    pairs, but joins none that exact matching would not.
+    """
     specs = entry_specs(entries_of(clean))
     entry_units, units = units_of(specs)
     entry_units = entry_units.checkpoint()
-    scored = unit_edges(units, sort_threshold, set_threshold).checkpoint()
+    compared = None
+    if rare_tokens is None:
+        scored = unit_edges(units, sort_threshold, set_threshold).checkpoint()
+    else:
+        pairs = rare_token_pairs(units, rare_tokens).checkpoint()
+        compared = pairs.count()
+        log.info("matching: %d pairs of titles compared", compared)
+        scored = score_unit_pairs(with_titles(pairs, units), sort_threshold, set_threshold).checkpoint()
     comps = connected_components(
         units.select(F.col("unit").alias("id")),
         scored.select(F.col("unit_a").alias("src"), F.col("unit_b").alias("dst")),
     )
     entry_comp = entry_units.join(comps, entry_units["unit"] == comps["id"]).select("nombre", "plataforma", "root").checkpoint()
-    return Resolution(entry_units, units, scored, entry_comp)
+    return Resolution(entry_units, units, scored, entry_comp, compared)
 
 
 def component_table(res: Resolution) -> DataFrame:
@@ -56,7 +76,7 @@ def component_table(res: Resolution) -> DataFrame:
     return res.entry_components.join(info, "root").select(
         "nombre", "plataforma",
         F.col("_first.nombre").alias("comp_nombre"), F.col("_first.plataforma").alias("comp_plataforma"),
-        "n_entries",
+        "n_entries", F.col("root").alias("grupo_id"),
     )
 
 

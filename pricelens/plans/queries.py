@@ -17,6 +17,7 @@ from pricelens.functions import specs as S
 from pricelens.functions import text as T
 from pricelens.functions.dates import parse_scrape_time
 from pricelens.operators import analytics as A
+from pricelens.operators import blocking as B
 from pricelens.operators import stats as ST
 from pricelens.operators.clean import CLEAN_LISTINGS_SQL as _CLEAN_SQL
 from pricelens.operators.clean import PARSED_LISTINGS_SQL as _PARSED_SQL
@@ -35,7 +36,8 @@ from pricelens.session import work_dir
 from pricelens.sources import external as X
 from pricelens.sources import files as FI
 from pricelens.sources import pages as PG
-from pricelens.sources.tables import FILE_INVENTORY, LISTING_PAGE, MARKET_REF, SHOP_SELECTOR, read_listing_raw, read_table
+from pricelens.sources.snapshots import read_snapshots
+from pricelens.sources.tables import FILE_INVENTORY, LISTING_PAGE, MARKET_REF, RAW_COLUMNS, SHOP_SELECTOR, read_listing_raw, read_table
 
 # Example selections used by the ready-made facet filter job.
 FACET_PLATFORMS = ("Amazon", "PcComponentes")
@@ -361,7 +363,7 @@ def match_edges(spark, data_dir):
 
 def connected_components(spark, data_dir):
     _, res = _resolved(spark, data_dir, "nombre")
-    return R.component_table(res)
+    return R.component_table(res).drop("grupo_id")
 
 
 def match_products(spark, data_dir, *columns):
@@ -396,6 +398,17 @@ def cross_platform_compare(spark, data_dir):
     return RA.cross_platform_compare(match_products(spark, data_dir, *_PRICE_COLS))
 
 
+def blocking_recall(spark, data_dir, k_max: int = 3):
+    _, res = _resolved(spark, data_dir, "nombre")
+    return B.blocking_recall(res.entry_units, res.edges(), k_max)
+
+
+def match_large_catalogue(spark, data_dir, rare_tokens: int = B.RARE_TOKENS):
+    """Groups of titles, matched through their rare tokens; how many pairs were compared goes to the log."""
+    res = R.resolve(clean_rows(spark, data_dir, "nombre"), rare_tokens=rare_tokens)
+    return R.component_table(res).select("nombre", "plataforma", "grupo_id", "n_entries")
+
+
 def entity_clusters(spark, data_dir):
     return RA.entity_clusters(match_products(spark, data_dir, *_PRICE_COLS))
 
@@ -465,16 +478,29 @@ def gap_fill(spark, data_dir):
 
 
 def ingest_external(spark, data_dir, platform: str = "Amazon"):
-    """Map the market list onto raw lines and write them as one stamped external file."""
-    market = read_table(spark, data_dir, MARKET_REF)
-    J.run_ingest_external(spark, market, platform, work_dir(spark, "external"))
-    return X.ingest_external(market, platform)
+    """Map the market list onto raw lines, write them as one stamped file, and return what it holds."""
+    path = J.run_ingest_external(spark, read_table(spark, data_dir, MARKET_REF), platform, work_dir(spark, "external"))
+    return read_snapshots(spark, path).select(*RAW_COLUMNS)
+
+
+def _matched_with_noise(spark, data_dir):
+    """Clean rows, titles that are not laptops included, with product ids: such a title can link two products."""
+    rows = clean_listings(raw_rows(spark, data_dir), noise_terms=())
+    return R.product_ids(rows, R.resolve(rows))
 
 
 def dashboard_load(spark, data_dir):
     """Dashboard base table: matched rows, noise filter after matching, newest specs by title."""
-    matched = match_products(spark, data_dir)
-    return RP.dashboard_base(matched, _newest_enriched(spark, data_dir))
+    return _enrich_join(RP.dashboard_base(_matched_with_noise(spark, data_dir)), _newest_enriched(spark, data_dir))
+
+
+def dashboard_load_unenriched(spark, data_dir):
+    """The dashboard's base table while there is no enriched file: the brand comes from the title."""
+    base = RP.dashboard_base(_matched_with_noise(spark, data_dir))
+    return base.select(
+        "row_id", "nombre", "plataforma", "fecha_extraccion", "precio_actual_num", "precio_original_num", "descuento_pct", "enlace",
+        "es_simulado", "producto_id", S.brand_fallback("nombre").alias("marca"),
+    )
 
 
 def temporal_report(spark, data_dir):

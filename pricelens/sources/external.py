@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import format_scrape_time, format_stamp
 from pricelens.functions.text import strip_ws
 from pricelens.operators.clean import SchemaError
+from pricelens.sources.snapshots import write_csv
 from pricelens.sources.tables import RAW_COLUMNS
 
 # Indian rupees to euros, as the benchmark is converted.
@@ -61,7 +62,7 @@ def external_file_name(spark, platform: str) -> str:
 
 
 def write_external(spark, df: DataFrame, folder: str, platform: str) -> str:
-    """Write the mapped lines as one stamped raw CSV dataset (a folder of parts) and return its path."""
+    """Write the mapped lines as one stamped raw CSV file and return its path."""
     path = f"{folder.rstrip('/')}/{external_file_name(spark, platform)}"
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    write_csv(df, path)
     return path

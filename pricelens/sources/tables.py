@@ -1,4 +1,4 @@
-"""Readers for the listing tables and raw snapshot files.
+"""Readers for the listing tables.
 
 Raw listing columns are always text with a fixed schema; nothing is inferred.
 """
@@ -58,27 +58,3 @@ def conform_raw(df: DataFrame) -> DataFrame:
         elif df.schema[c].dataType != StringType():
             df = df.withColumn(c, F.col(c).cast("string"))
     return df
-
-
-def read_raw_csv(spark: SparkSession, paths: str | list[str], with_ids: bool = True) -> DataFrame:
-    """Read raw snapshot CSV files (header, quoted fields, doubled quotes, UTF-8).
-
-    The fixed text schema is enforced by header name: missing columns (older
-    files without ``enlace``) become null. With ``with_ids`` each line gets
-    ``file_name`` and a ``row_id`` that grows with delivery order (file name,
-    then position in the file).
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .schema(RAW_SCHEMA)
-        .csv(paths)
-    )
-    df = df.replace(["nan", "NaN", "NA", "N/A", "null", "None"], None, subset=["precio_original", "descuento", "valoracion", "enlace"])
-    if with_ids:
-        df = df.withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
-        df = df.withColumn("row_id", F.monotonically_increasing_id())
-    return df

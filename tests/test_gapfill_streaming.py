@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.clean import clean_listings
 from pricelens.operators.gapfill import gap_fill, with_real_rows
-from pricelens.streaming.incremental import RAW_STREAM_SCHEMA, read_table, run_incremental
+from pricelens.streaming.incremental import RAW_STREAM_SCHEMA, merge_aside, merge_batch, read_table, run_incremental
 
 RAW_COLS = "row_id long, file_name string, nombre string, precio_actual string, precio_original string, plataforma string, fecha string"
 
@@ -76,16 +76,20 @@ def test_streaming_equals_batch_across_restarts(spark):
     assert got == want
     assert [r[0] for r in got] == [4, 7, 8]
 
-    # A crash while the last batch was written: part of its rows and its commit are missing.
-    last = max(int(name) for name in os.listdir(os.path.join(ckpt, "commits")) if name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        os.remove(os.path.join(ckpt, "commits", name))
-    (stream,) = (name for name in os.listdir(processed) if name.startswith("stream="))
-    parts = glob.glob(os.path.join(processed, stream, f"batch={last}", "*", "*.parquet"))
-    os.remove(parts[0])
-    run_incremental(spark, os.path.join(root, "in"), processed, ckpt, max_files_per_trigger=1)
-    assert sorted(tuple(r) for r in read_table(spark, processed).collect()) == want
-
     # Another stream over the same files adds nothing and replaces nothing.
     run_incremental(spark, os.path.join(root, "in"), processed, os.path.join(root, "ckpt2"))
     assert sorted(tuple(r) for r in read_table(spark, processed).collect()) == want
+
+
+def test_merge_survives_a_crash_between_dates(spark, tmp_path):
+    # Made-up lines; the crash comes when the table has lost a date whose merge is written aside.
+    table, aside = str(tmp_path / "table"), str(tmp_path / "aside")
+    lines = lambda *rows: clean_listings(_raw(spark, [(i, "f.csv", t, p, None, "Amazon", day) for i, t, p, day in rows]))
+    merge_batch(lines((1, "Portátil A", "100 €", "2026-03-01 09:00"), (2, "Portátil B", "200 €", "2026-03-02 09:00")), table, f"{aside}/0")
+    second = lines((3, "Portátil A", "90 €", "2026-03-01 09:00"), (4, "Portátil C", "300 €", "2026-03-01 10:00"))
+    merge_aside(second, table, f"{aside}/1")
+    (tmp_path / "table" / "snapshot_date=2026-03-01").rename(tmp_path / "lost")
+    for _ in range(2):
+        merge_batch(second, table, f"{aside}/1")
+        written = spark.read.parquet(table).collect()
+        assert sorted((r.row_id, r.precio_actual_num) for r in written) == [(2, 200.0), (3, 90.0), (4, 300.0)]
