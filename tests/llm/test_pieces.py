@@ -34,7 +34,7 @@ def test_parts_join(model_file, monkeypatch):
     with open(model_file, "rb") as f:
         pieces = Pieces(f.read())
     for text in filter(None, ODD):
-        assert [i for p in parts(text) for i in pieces.encode(p)] == pieces.encode(text)
+        assert [i for p in parts(text) for i in pieces.encode(p)] == pieces.encode(text).tolist()
 
 
 def test_corpus(spark, small_dir, model_file):
