@@ -18,6 +18,8 @@ from pricelens.functions import text as T
 from pricelens.functions.dates import parse_scrape_time
 from pricelens.operators import analytics as A
 from pricelens.operators import blocking as B
+from pricelens.operators import comparisons as CO
+from pricelens.operators import forecast as FC
 from pricelens.operators import stats as ST
 from pricelens.operators.clean import CLEAN_LISTINGS_SQL as _CLEAN_SQL
 from pricelens.operators.clean import PARSED_LISTINGS_SQL as _PARSED_SQL
@@ -30,6 +32,7 @@ from pricelens.operators import matching as M
 from pricelens.operators import price_checks as PC
 from pricelens.operators import resolution as R
 from pricelens.operators import resolved_analytics as RA
+from pricelens.operators import scrape_health as SH
 from pricelens.plans import jobs as J
 from pricelens.plans import reports as RP
 from pricelens.session import work_dir
@@ -417,6 +420,14 @@ def price_reactions(spark, data_dir, days: int = 7):
     return RA.price_reactions(match_products(spark, data_dir, *_PRICE_COLS), days)
 
 
+def platform_gap(spark, data_dir):
+    return CO.platform_gap(match_products(spark, data_dir, *_PRICE_COLS))
+
+
+def price_index(spark, data_dir):
+    return CO.price_index(clean_rows(spark, data_dir, "precio_actual_num"))
+
+
 # ------------------------------------------------------------ single offers
 
 def discount_check(spark, data_dir):
@@ -433,6 +444,11 @@ def quarantine_lines(spark, data_dir):
     return aside.select("row_id", "file_name", "line_no", "motivos")
 
 
+def price_forecast(spark, data_dir, days: int = FC.HORIZON_DAYS):
+    """Write forecasts for the days to come, and return those for the newest days beside the real prices."""
+    return J.run_forecast(clean_rows(spark, data_dir, "precio_actual_num"), work_dir(spark, "forecast"), days)
+
+
 # ------------------------------------------------------------------- pages
 
 def page_block_flags(spark, data_dir):
@@ -451,6 +467,11 @@ def page_cards_generic(spark, data_dir):
     return PG.page_cards_generic(read_table(spark, data_dir, LISTING_PAGE))
 
 
+def scrape_health(spark, data_dir):
+    tables = (read_table(spark, data_dir, t) for t in (LISTING_PAGE, SHOP_SELECTOR))
+    return SH.scrape_health(raw_rows(spark, data_dir), *tables)
+
+
 # ------------------------------------------------------- jobs that write
 
 def clean_snapshots(spark, data_dir):

@@ -44,17 +44,21 @@ def _blocked() -> Column:
     return reduce(Column.__or__, (low.contains(w) for w in BLOCK_WORDS))
 
 
+def is_usable() -> Column:
+    """True for a page that was delivered and is no block page."""
+    return (F.col("http_status") == 200) & ~_blocked()
+
+
 def page_block_flags(pages: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Per page: status, size in characters, marker and name-word presence, block and usable flags."""
     html = F.coalesce(F.col("html"), F.lit(""))
-    blocked = _blocked()
     return pages.select(
         "page_id", "shop", "http_status",
         F.length(html).cast("long").alias("html_chars"),
         html.contains(marker).alias("has_marker"),
         html.contains(NAME_WORD).alias("has_name_word"),
-        blocked.alias("blocked"),
-        ((F.col("http_status") == 200) & ~blocked).alias("usable"),
+        _blocked().alias("blocked"),
+        is_usable().alias("usable"),
     )
 
 

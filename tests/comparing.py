@@ -1,6 +1,21 @@
 """Compares whole results with what a DuckDB statement gives."""
 
 import math
+import os
+
+import duckdb
+
+TABLES = ("listing_raw", "listing_page", "shop_selector", "market_ref", "file_inventory")
+
+
+def duck_for(data_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
 def _norm(v):

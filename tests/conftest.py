@@ -1,12 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
+from comparing import duck_for
 from pyspark.sql import SparkSession
 
-TABLES = ("listing_raw", "listing_page", "shop_selector", "market_ref", "file_inventory")
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -43,16 +41,6 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
-def duck_for(data_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_for(sf_dir)
