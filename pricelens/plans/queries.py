@@ -482,8 +482,9 @@ def clean_snapshots(spark, data_dir):
 
 def enrich_listings(spark, data_dir):
     """Enrich the clean rows, write the enriched table (and the benchmark beside it), return it."""
-    paths = J.run_enrichment(spark, clean_rows(spark, data_dir), read_table(spark, data_dir, MARKET_REF), work_dir(spark, "enrich"))
-    return spark.read.parquet(paths["enriched"]).drop("snapshot_date")
+    clean = clean_rows(spark, data_dir)
+    paths = J.run_enrichment(spark, clean, read_table(spark, data_dir, MARKET_REF), work_dir(spark, "enrich"))
+    return J.as_written(_enrich_listings(clean), paths["enriched"])
 
 
 def daily_run(spark, data_dir):
