@@ -26,6 +26,8 @@ BEFORE_WORD = re.compile(r"(?<=[^ ▁])[ ▁](?=.)", re.DOTALL)
 GIANT_CHARS = 1 << 22
 PART_CHARS = 1 << 20
 CACHED_WORDS = 300_000
+#: Results go back after this many texts, as Spark hands over thousands at once.
+TEXTS_AT_ONCE = 256
 
 
 def packed(ids: list[int]) -> bytes:
@@ -57,6 +59,12 @@ class Pieces:
         return self.model.decode(ids)
 
 
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def parts(text: str) -> Iterator[str]:
     """Cut a text before spaces that follow a word, without that space, into parts of about ``PART_CHARS``."""
     start = 0
@@ -81,7 +89,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", out_c
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(shared.value)
-        for batch in texts:
+        for batch in slices(texts):
             found = [pieces.encode(t.as_py()) for t in batch]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
@@ -111,7 +119,7 @@ def decode_texts(encoded: DataFrame, model_file: str, ids_col: str = "ids", out_
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array((pieces.decode(x.as_py() or []) for x in batch), pa.string())
 
     return encoded.withColumn(out_col, text(ids_col))
