@@ -100,7 +100,8 @@ def platform_price_rank_test(clean: DataFrame, bucket_width: float = PRICE_BUCKE
         F.sum(F.col("ca") * (F.col("b_below") + F.col("cb") / 2.0)).alias("u_a")
     )
     out = pairs.join(u, ["plataforma_a", "plataforma_b"], "left")
-    nab = F.col("n_a") * F.col("n_b")
+    # As doubles: the product of three counts leaves the range of a long at two million rows a platform.
+    nab = F.col("n_a").cast("double") * F.col("n_b")
     u_a = F.coalesce(F.col("u_a"), F.lit(0.0))
     return out.select(
         "plataforma_a", "plataforma_b", "n_a", "n_b",
