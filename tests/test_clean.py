@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.prices import discount_pct, format_price_eu, parse_price_eu
 from pricelens.functions.text import normalize_platform
-from pricelens.operators.clean import CLEAN_LISTINGS_SQL, ETL_AUDIT_SQL, clean_listings, dedup_raw, etl_audit
+from pricelens.operators.clean import CLEAN_LISTINGS_SQL, ETL_AUDIT_SQL, clean_listings, dedup_raw, etl_audit, keep_last
 from pricelens.sources.tables import read_listing_raw
 
 from comparing import assert_same_rows
@@ -135,3 +135,10 @@ def test_without_noise_terms_every_title_stays(spark):
 
     titles = spark.createDataFrame([("Monitor 27",), (None,), ("",)], "nombre string")
     assert [r[0] for r in titles.select(is_laptop("nombre", ())).collect()] == [True, True, True]
+
+
+def test_keys_are_not_carried_twice(spark):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, 6), (None, 3, 7)], "nombre string, row_id long, precio int")
+    kept = keep_last(rows, ["nombre"])
+    assert kept.columns == rows.columns and sorted(map(tuple, kept.collect()), key=str) == [("a", 2, 6), (None, 3, 7)]
+    assert "struct(nombre" not in kept._jdf.queryExecution().analyzed().toString()
