@@ -1,9 +1,9 @@
 """Matching through rare tokens, for catalogues too large to compare every compatible pair.
 
 Two titles of one product nearly always share a rare word, such as the model
-number. So a title is only compared with those that hold one of its ``k``
-least frequent tokens, found in an index from tokens to titles. The loss is
-measured against exact matching by ``blocking_recall``.
+number. So only titles are scored of which one holds one of the ``k`` least
+frequent tokens of the other. The loss is measured against exact matching by
+``blocking_recall``.
 """
 
 from __future__ import annotations
