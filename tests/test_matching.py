@@ -155,3 +155,9 @@ def test_component_table_names_least_entry(spark):
     comp = {(r.nombre, r.plataforma): (r.comp_nombre, r.comp_plataforma, r.n_entries) for r in component_table(resolve(clean)).collect()}
     assert comp[("b title 16GB", "Y")] == ("b title 16GB", "X", 2)
     assert comp[("zz other", "X")] == ("zz other", "X", 1)
+
+
+def test_lines_are_read_once_to_number_products(spark, small_dir):
+    clean = clean_rows(spark, small_dir, "nombre")
+    plan = product_ids(clean, resolve(clean))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
