@@ -9,7 +9,7 @@ from pricelens.functions.similarity import lcs_length, normalize_title, token_se
 from pricelens.operators.components import connected_components, dense_rank_ids
 from pricelens.operators.matching import entries_of, entry_specs, guard_pair_counts
 from pricelens.operators.resolution import component_table, product_ids, resolve
-from pricelens.plans.queries import clean_rows
+from pricelens.plans.queries import clean_rows, price_reactions
 
 from test_specs import MATCH_TITLES
 
@@ -161,3 +161,8 @@ def test_lines_are_read_once_to_number_products(spark, small_dir):
     clean = clean_rows(spark, small_dir, "nombre")
     plan = product_ids(clean, resolve(clean))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_price_reactions_read_no_lines_again(spark, small_dir):
+    plan = price_reactions(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation [" not in plan
