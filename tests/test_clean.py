@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pricelens.functions.prices import discount_pct, format_price_eu, parse_price_eu
 from pricelens.functions.text import normalize_platform
 from pricelens.operators.clean import CLEAN_LISTINGS_SQL, ETL_AUDIT_SQL, clean_listings, dedup_raw, etl_audit, keep_last
+from pricelens.plans import queries
 from pricelens.sources.tables import read_listing_raw
 
 from comparing import assert_same_rows
@@ -142,3 +144,19 @@ def test_keys_are_not_carried_twice(spark):
     kept = keep_last(rows, ["nombre"])
     assert kept.columns == rows.columns and sorted(map(tuple, kept.collect()), key=str) == [("a", 2, 6), (None, 3, 7)]
     assert "struct(nombre" not in kept._jdf.queryExecution().analyzed().toString()
+
+
+def test_narrow_rows_are_kept_without_a_sort(spark):
+    # Made-up prices: the last line of a key wins, unless it is not valid.
+    rows = [(1, "a", 5.0, True), (2, "a", 4.0, True), (3, "a", None, False), (4, "b", None, True), (5, "c", 1.0, False)]
+    df = spark.createDataFrame(rows, "row_id long, nombre string, precio double, ok boolean")
+    kept = keep_last(df, ["nombre"], where="ok")
+    assert "SortAggregate" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, kept.collect())) == [(2, "a", 4.0), (4, "b", None)]
+
+
+@pytest.mark.parametrize("query", ["brand_fallback"])
+def test_clean_rows_hold_only_what_is_read(spark, small_dir, query):
+    plan = getattr(queries, query)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "max_by" in plan or "max(" in plan
+    assert "SortAggregate" not in plan
