@@ -155,7 +155,7 @@ def test_narrow_rows_are_kept_without_a_sort(spark):
     assert sorted(map(tuple, kept.collect())) == [(2, "a", 4.0), (4, "b", None)]
 
 
-@pytest.mark.parametrize("query", ["brand_fallback", "format_price_eu", "discount_label", "facet_filter", "ram_price_points", "specs_badge", "benchmark_by_ram"])
+@pytest.mark.parametrize("query", ["brand_fallback", "format_price_eu", "discount_label", "facet_filter", "ram_price_points", "specs_badge", "benchmark_by_ram", "spec_coverage"])
 def test_clean_rows_hold_only_what_is_read(spark, small_dir, query):
     plan = getattr(queries, query)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "max_by" in plan or "max(" in plan
