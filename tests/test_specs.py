@@ -102,3 +102,11 @@ def test_cpu_and_gpu_lines(spark):
 def test_cpu_family(spark):
     got = _apply(spark, S.cpu_family, ["Core i5 13420H", "Ryzen AI 9 HX 370", "Apple M2 Pro", "Core Ultra 7", "Celeron N4500", None])
     assert got == ["Core i5", "Ryzen AI 9", "Apple M2", "Core Ultra 7", "Celeron", "Otro"]
+
+
+def test_brands_are_found_in_one_search(spark):
+    # Made-up titles; the list order decides, and letters beside a name hide it.
+    titles = {"HP by dell": "Dell", "xHP 15": None, "MSI/pccom": "PcCom", "aſus rog": "ASUS", "PİNSTONE 14": "PINSTONE", "": None}
+    df = spark.createDataFrame([(t,) for t in titles], "nombre string").withColumn("marca", S.enrich_brand("nombre"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("(?<![a-zA-Z])") == 1
+    assert {r.nombre: r.marca for r in df.collect()} == titles
