@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.clean import clean_listings
 from pricelens.operators.gapfill import gap_fill, with_real_rows
+from pricelens.streaming import incremental
 from pricelens.streaming.incremental import RAW_STREAM_SCHEMA, merge_aside, merge_batch, read_table, run_incremental
 
 RAW_COLS = "row_id long, file_name string, nombre string, precio_actual string, precio_original string, plataforma string, fecha string"
@@ -93,3 +94,16 @@ def test_merge_survives_a_crash_between_dates(spark, tmp_path):
         merge_batch(second, table, f"{aside}/1")
         written = spark.read.parquet(table).collect()
         assert sorted((r.row_id, r.precio_actual_num) for r in written) == [(2, 200.0), (3, 90.0), (4, 300.0)]
+
+
+def test_one_file_is_parsed_by_all_cores(spark, tmp_path, monkeypatch):
+    # Made-up lines in a single file.
+    raw = _raw(spark, [(i, "f.csv", f"Portátil {i}", "100 €", None, "Amazon", "2026-03-01 09:00") for i in range(20)])
+    for c in ("descuento", "valoracion", "enlace"):
+        raw = raw.withColumn(c, F.lit(None).cast("string"))
+    raw.select(*RAW_STREAM_SCHEMA.fieldNames()).coalesce(1).write.parquet(str(tmp_path / "in"))
+    tasks = []
+    monkeypatch.setattr(incremental, "clean_listings", lambda lines: tasks.append(lines.rdd.getNumPartitions()) or clean_listings(lines))
+    run_incremental(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert tasks == [spark.sparkContext.defaultParallelism]
+    assert read_table(spark, str(tmp_path / "out")).count() == 20
