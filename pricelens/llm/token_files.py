@@ -37,6 +37,8 @@ from pricelens.session import ship_package, work_dir
 
 BLOCK_IDS = 1 << 22
 LANES = 8192
+#: Ids that a stretch has at least: each starts without knowing any, so short ones hardly profit from repetition.
+LANE_IDS = 256
 FILE_IDS = 1 << 26
 MAGIC = b"IDBLOCK1"
 #: Of a block: ids, stretches coded side by side, size of the vocabulary, words of payload, checksum.
@@ -141,7 +143,7 @@ class Ranges:
 
 def pack(ids: np.ndarray) -> bytes:
     """One block of 1 to ``BLOCK_IDS`` ids below 2 ** 24."""
-    lanes = min(LANES, -(-len(ids) // 64))
+    lanes = min(LANES, -(-len(ids) // LANE_IDS))
     steps = -(-len(ids) // lanes)
     columns = np.ascontiguousarray(np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T, np.int64)
     mix, ranges = Mix(lanes, vocabulary := int(ids.max()) + 1), Ranges(lanes)
