@@ -6,6 +6,7 @@ import random
 import pytest
 
 from pricelens.functions.similarity import lcs_length, normalize_title, token_set_ratio, token_sort_ratio
+from pricelens.operators import matching
 from pricelens.operators.components import connected_components, dense_rank_ids
 from pricelens.operators.matching import entries_of, entry_specs, guard_pair_counts
 from pricelens.operators.resolution import component_table, product_ids, resolve
@@ -101,6 +102,30 @@ def test_edges_equal_brute_force_on_whole_small_table(spark, small_dir):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_large_group_is_not_compared_within(spark, monkeypatch):
+    # Made-up titles: 400 of one laptop, two of another, and one of a third.
+    monkeypatch.setattr(matching, "AT_ONCE", 0)
+    monkeypatch.setattr(matching, "FIRST_UNITS", 50)
+    monkeypatch.setattr(matching, "SAMPLE_UNITS", 4)
+    monkeypatch.setattr(matching, "MAIN_UNITS", 100)
+    rows = [(f"Nutria Gris Lobo Pardo Norte {i}", "Fnac") for i in range(400)] + [("Castor Azul", "Fnac"), ("Castor Azul Zorro", "Amazon"), ("Tejo", "Amazon")]
+    apart = resolve(_clean(spark, rows))
+    assert sorted({(r.comp_nombre, r.n_entries) for r in component_table(apart).collect()}) == [("Castor Azul", 2), ("Nutria Gris Lobo Pardo Norte 0", 400), ("Tejo", 1)]
+    assert apart.compared < 403 * 402 / 2 / 2
+
+
+def test_components_are_those_of_all_edges(spark, small_dir, monkeypatch):
+    for name, value in (("AT_ONCE", 0), ("FIRST_UNITS", 20), ("SAMPLE_UNITS", 2), ("MAIN_UNITS", 2)):
+        monkeypatch.setattr(matching, name, value)
+    res = resolve(clean_rows(spark, small_dir, "nombre"))
+    entries = [(r.nombre, r.plataforma, r.root) for r in res.entry_components.collect()]
+    place = {e[:2]: i for i, e in enumerate(entries)}
+    edges = [(place[r.nombre_a, r.plataforma_a], place[r.nombre_b, r.plataforma_b]) for r in res.edges().collect()]
+    label = _union_find(len(entries), edges)
+    both = {(label[i], e[2]) for i, e in enumerate(entries)}
+    assert len(both) == len({a for a, _ in both}) == len({b for _, b in both})
+
+
 def test_guard_pair_counts_equal_brute_force(spark, small_dir):
     specs = entry_specs(entries_of(clean_rows(spark, small_dir)))
     got = {r.brand: (r.n_pairs, r.n_same_platform) for r in guard_pair_counts(specs).collect()}
